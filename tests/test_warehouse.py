@@ -1,0 +1,21 @@
+"""Silver, dimensions, fact and the country-month report against independent SQL and properties."""
+
+from __future__ import annotations
+
+import importlib.resources as res
+
+import pytest
+
+from starlayer.plans import warehouse as W
+from tests.compare import assert_matches_sql
+
+
+def sql(name: str) -> str:
+    return res.files("starlayer.plans").joinpath(f"{name}.sql").read_text()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_flagship_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = W.flagship_country_month(spark, data_dir)
+    assert_matches_sql(df, data_dir, sql("flagship_country_month"), rel=1e-6, context=which)
