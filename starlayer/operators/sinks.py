@@ -47,3 +47,12 @@ def publish(spark: SparkSession, database: str, locations: Mapping[str, str]) ->
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         names.append(f"{database}.{name}")
     return names
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this job created earlier in the same run (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
