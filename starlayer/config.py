@@ -52,3 +52,15 @@ def broadcast_max_rows(spark: SparkSession) -> int:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def source_key(path: str) -> str:
+    """Short stable name for an input location, so state kept for one source never mixes with another's."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def state_root(spark: SparkSession, job: str, source: str) -> str:
+    """Folder for tables a job keeps between runs over one source (key tables, merged silver, streams)."""
+    return f"{job_root(spark, job)}/{source_key(source)}"

@@ -56,3 +56,57 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the committed version of a versioned table, or None before its first commit."""
+    hpath, fs = _fs(spark, f"{root.rstrip('/')}/_CURRENT")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        name = reader.readLine()
+    finally:
+        stream.close()
+    return f"{root.rstrip('/')}/{name.strip()}"
+
+
+def commit_version(spark: SparkSession, df: DataFrame, root: str, version: str) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and only then make it current.
+
+    Readers follow ``_CURRENT``, so they see either the previous version or the new one, never
+    a partly written table. Earlier versions stay in place for readers still using them.
+    """
+    path = write_layer(df, f"{root.rstrip('/')}/{version}")
+    hpath, fs = _fs(spark, f"{root.rstrip('/')}/_CURRENT")
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(version.encode("utf-8")))
+    finally:
+        out.close()
+    return path
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Replace only the partitions ``df`` holds rows for; every other partition stays untouched."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
