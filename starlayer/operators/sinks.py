@@ -80,20 +80,25 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{name.strip()}"
 
 
-def commit_version(spark: SparkSession, df: DataFrame, root: str, version: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and only then make it current.
-
-    Readers follow ``_CURRENT``, so they see either the previous version or the new one, never
-    a partly written table. Earlier versions stay in place for readers still using them.
-    """
-    path = write_layer(df, f"{root.rstrip('/')}/{version}")
+def set_current(spark: SparkSession, root: str, version: str) -> str:
+    """Make the already written ``<root>/<version>`` the version readers follow."""
     hpath, fs = _fs(spark, f"{root.rstrip('/')}/_CURRENT")
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    return path
+    return f"{root.rstrip('/')}/{version}"
+
+
+def commit_version(spark: SparkSession, df: DataFrame, root: str, version: str) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and only then make it current.
+
+    Readers follow ``_CURRENT``, so they see either the previous version or the new one, never
+    a partly written table. Earlier versions stay in place for readers still using them.
+    """
+    write_layer(df, f"{root.rstrip('/')}/{version}")
+    return set_current(spark, root, version)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:

@@ -12,6 +12,7 @@ import pkgutil
 import pytest
 
 import starlayer.plans
+import starlayer.streaming
 from tests.compare import assert_matches_sql
 
 
@@ -20,11 +21,12 @@ def _sql_names() -> list[str]:
 
 
 def _find(name: str):
-    for mod in pkgutil.iter_modules(starlayer.plans.__path__):
-        module = importlib.import_module(f"starlayer.plans.{mod.name}")
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
+    for package in (starlayer.plans, starlayer.streaming):
+        for mod in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{mod.name}")
+            fn = getattr(module, name, None)
+            if callable(fn):
+                return fn
     raise LookupError(name)
 
 
