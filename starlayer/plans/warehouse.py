@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starlayer.config import job_root
 from starlayer.operators.conform import to_silver
 from starlayer.operators.sinks import write_layer, write_tables
-from starlayer.operators.star import Star, build_dimension, build_star, dimension, key_members, small_side
+from starlayer.operators.star import (
+    Star, build_dimension, build_star, dimension, dimension_sizes, key_members, lookup_keys, small_side,
+)
 from starlayer.plans import exports as X
 from starlayer.sources.tables import read_layer, read_table
 
@@ -97,25 +99,31 @@ def dim_desc_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_job(spark, data_dir, "desc_item")
 
 
-def country_month_totals(star: Star) -> DataFrame:
-    """Value and weight per (ano, mes, pais), read from the fact and the country dimension.
+def country_month_totals(fact: DataFrame, dim_pais: DataFrame, dim_rows: int | None) -> DataFrame:
+    """Value and weight per (ano, mes, pais), read from fact rows and the country dimension.
 
     The fact is totalled by country key first, so only one row per (year, month, key) meets the
     dimension in the join.
     """
-    per_key = star.fact.groupBy("ano", "mes", "id_pais").agg(
+    per_key = fact.groupBy("ano", "mes", "id_pais").agg(
         F.sum(F.col("valor_fob_us").cast("double")).alias("total_fob_us"),
         F.sum(F.col("kgLiquido").cast("double")).alias("total_kg"),
     )
-    table = X.DIMENSION_TABLES["pais"]
-    dim = small_side(star.dimensions[table], star.sizes.get(table))
-    return per_key.join(dim, "id_pais").select("ano", "mes", "pais", "total_fob_us", "total_kg")
+    return per_key.join(small_side(dim_pais, dim_rows), "id_pais").select("ano", "mes", "pais", "total_fob_us", "total_kg")
 
 
 def flagship_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value and weight of exports to each destination country in each month, from the star."""
+    """Value and weight of exports to each destination country in each month, from the star.
+
+    Only the country key is needed here: the fact's other five lookups can only drop rows with a
+    NULL attribute, which a filter does without building those dimensions.
+    """
     silver = silver_from_extracts(read_table(spark, data_dir, "export_records"))
-    return country_month_totals(star_from_silver(silver))
+    keyed = key_members(silver.select("pais"), ["pais"])
+    sizes = dimension_sizes(keyed)
+    reaching = silver.filter(F.expr(" AND ".join(f"{a} IS NOT NULL" for a in X.DIMENSION_TABLES)))
+    fact = lookup_keys(reaching, keyed, ["pais"], sizes=sizes)
+    return country_month_totals(fact, dimension(keyed, "pais"), sizes.get("pais"))
 
 
 __all__ = [
