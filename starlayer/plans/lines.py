@@ -32,7 +32,8 @@ def heading(col: str = "coNcm"):
 
 
 def unit_value() -> F.Column:
-    return F.col("vlFob").cast("double") / F.col("kgLiquido").cast("double")
+    """Price per kilogram; NULL unless the line has a positive weight."""
+    return F.when(F.col("kgLiquido") > 0, F.col("vlFob").cast("double") / F.col("kgLiquido").cast("double"))
 
 
 # ---------------------------------------------------------------- plain totals
