@@ -64,3 +64,20 @@ def source_key(path: str) -> str:
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """Folder for tables a job keeps between runs over one source (key tables, merged silver, streams)."""
     return f"{job_root(spark, job)}/{source_key(source)}"
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver loaded it.
+
+    Deployments normally ship the package (``--py-files`` or an installed wheel); for a session
+    started from a source checkout this adds the checkout to the workers' ``PYTHONPATH``.
+    """
+    import os
+
+    import starlayer
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(starlayer.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

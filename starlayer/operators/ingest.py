@@ -31,13 +31,25 @@ def reason_column(status: Column, outcome_reason: Column) -> Column:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the Python parse at least one task per core when the input arrives in few partitions.
+
+    Large inputs already come in many splits and are left alone (no shuffle); a handful of big
+    response files would otherwise be parsed by a handful of tasks.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Per response: ``reason``, ``record_count`` (length of data.list when an array) and ``accepted``.
 
     All input columns except the body are kept.
     """
     keep = [c for c in responses.columns if c != "body"]
-    outcome = responses.select(*keep, J.body_outcome("body").alias("_o"))
+    outcome = spread(responses).select(*keep, J.body_outcome("body").alias("_o"))
     return outcome.select(
         *keep,
         reason_column(F.col("http_status"), F.col("_o.reason")).alias("reason"),
@@ -65,10 +77,26 @@ def chosen_fetches(classified: DataFrame) -> DataFrame:
 
 def parsed_records(responses: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """One row per element of ``data.list`` of every parsable body, whatever the HTTP status."""
-    parsed = responses.select(*keep, J.parse_body("body").alias("_p")).filter(F.col("_p.records").isNotNull())
+    parsed = spread(responses).select(*keep, J.parse_body("body").alias("_p")).filter(F.col("_p.records").isNotNull())
     return parsed.select(*keep, F.inline("_p.records"))
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Every response with its verdict and its parsed records, from one parse of each body.
+
+    Columns: the input columns except the body, ``reason``, ``record_count``, ``accepted`` and
+    ``records`` (array of flat records, NULL unless data.list is an array).
+    """
+    keep = [c for c in responses.columns if c != "body"]
+    parsed = spread(responses).select(*keep, J.parse_body("body").alias("_p"))
+    return parsed.select(
+        *keep,
+        reason_column(F.col("http_status"), F.col("_p.reason")).alias("reason"),
+        F.col("_p.record_count").alias("record_count"),
+        F.col("_p.records").alias("records"),
+    ).withColumn("accepted", F.col("reason").isin(*ACCEPTED_REASONS))
+
+
 def record_fields(records: DataFrame) -> DataFrame:
     """The eleven export fields of flattened records, identified by response and position."""
     return records.select("response_id", "record_index", *J.RECORD_FIELDS)

@@ -20,9 +20,18 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     return path
 
 
-def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each table to ``<root>/<name>``; returns name -> path."""
-    return {name: write_layer(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
+def write_tables(tables: Mapping[str, DataFrame], root: str, concurrent: int = 4) -> dict[str, str]:
+    """Write each table to ``<root>/<name>``; returns name -> path.
+
+    The writes are independent Spark jobs, submitted from a few threads so that small tables
+    (dimensions) do not wait behind the large one (the fact) and the cluster stays busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    base = root.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        futures = {name: pool.submit(write_layer, df, f"{base}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def completed(spark: SparkSession, path: str) -> bool:

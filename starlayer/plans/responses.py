@@ -25,13 +25,8 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
-def validate_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Classify every fetch, write the verdicts and a quarantine of the rejected responses.
-
-    Verdicts are small rows, so they are written once and read back; the quarantine keeps each
-    rejected response whole, with its reason, apart from everything downstream.
-    """
-    verdicts = I.latest_flag(I.classify_responses(responses))
+def write_verdicts(spark: SparkSession, responses: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
+    """Write the verdicts (small rows) and a quarantine of the rejected responses, kept whole."""
     vpath = write_layer(verdicts, f"{root}/validation")
     verdicts = read_layer(spark, vpath)
     rejected = verdicts.filter(~F.col("accepted")).select("response_id", "reason")
@@ -39,6 +34,11 @@ def validate_responses(spark: SparkSession, responses: DataFrame, root: str) ->
     return verdicts
 
 
+def validate_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+    """Classify every fetch, write the verdicts and a quarantine of the rejected responses."""
+    return write_verdicts(spark, responses, I.latest_flag(I.classify_responses(responses)), root)
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted or rejected, with one reason, per fetch; rejected fetches are quarantined."""
     verdicts = validate_responses(spark, _responses(spark, data_dir), job_root(spark, "response_validation"))
@@ -82,22 +82,25 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, responses: DataFrame, root: str, run_id: str | None = None) -> dict:
     """Validate, choose and flatten responses, then replace bronze at ``<root>/bronze``.
 
-    The chosen records are staged first and counted from the staged files; an extract without any
-    record is refused before the previous bronze is touched. Extra record fields are kept in
-    bronze as one text column per dotted path. Returns the bronze path and the extract's shape.
+    Each body is parsed once, into a staging table of verdicts and records; the verdicts and the
+    quarantine are written from it, and the records of each request's chosen fetch are counted
+    there: an extract without any record is refused before the previous bronze is touched.
+    Extra record fields are kept in bronze as one text column per dotted path. Returns the bronze
+    path and the extract's shape.
     """
     run_id = run_id or new_run_id()
-    verdicts = validate_responses(spark, responses, root)
-    chosen = verdicts.filter(F.col("is_latest")).select("request_id", "response_id")
-    staging = f"{root}/_staging/bronze-{run_id}"
-    write_layer(I.chosen_records(responses, chosen), staging)
-    staged = read_layer(spark, staging)
-    n_rows = staged.count()
+    staging = f"{root}/_staging/parsed-{run_id}"
+    write_layer(I.parse_responses(responses), staging)
+    parsed = read_layer(spark, staging)
+    verdicts = write_verdicts(spark, responses, I.latest_flag(parsed.drop("records")), root)
+    chosen = verdicts.filter(F.col("is_latest")).select("response_id")
+    records = parsed.join(chosen, "response_id", "left_semi").select("response_id", F.inline("records"))
+    n_rows = records.count()
     if n_rows == 0:
         remove_own_folder(spark, staging)
         raise EmptyExtractError("no records in any chosen response; bronze left as it was")
-    paths = I.extra_field_paths(staged)
-    bronze = write_layer(I.with_extra_columns(staged, paths), f"{root}/bronze")
+    paths = I.extra_field_paths(records)
+    bronze = write_layer(I.with_extra_columns(records, paths), f"{root}/bronze")
     remove_own_folder(spark, staging)
     shape = {"path": bronze, "n_rows": n_rows, "n_cols": 2 + len(J.RECORD_FIELDS) + len(paths)}
     log.info("bronze extract landed: %s", shape)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlayer.config import ensure_workers_import
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -15,6 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table ``<data_dir>/<name>.parquet`` (a file or a folder of parts)."""
+    ensure_workers_import(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

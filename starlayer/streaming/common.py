@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlayer.config import ensure_workers_import
+
 
 def landed_files(spark: SparkSession, source_dir: str, pattern: str) -> DataFrame:
     """A stream over the Parquet files of ``source_dir`` matching ``pattern``, schema from the files."""
+    ensure_workers_import(spark)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(source_dir)
 
