@@ -50,14 +50,26 @@ def filter_members(df: DataFrame, members: Mapping[str, Iterable]) -> DataFrame:
     return df
 
 
-def unique_lines(df: DataFrame, id_col: str = "line_id") -> DataFrame:
-    """One row per line id: repeated deliveries of a line are exact copies, so any copy will do."""
+def unique_lines(
+    df: DataFrame, columns: Sequence[str] | None = None, id_col: str = "line_id", exact_copies: bool = True
+) -> DataFrame:
+    """One row per line id, keeping ``id_col`` and ``columns`` (all columns when None).
+
+    Repeated deliveries of a line are exact copies, so a DISTINCT over the needed columns gives one
+    row per line: a hash aggregation over only those columns, instead of a sort-based
+    ``first()`` of every column. With ``exact_copies=False`` (a feed without that guarantee)
+    the first copy per id is kept instead.
+    """
+    if columns is not None:
+        df = df.select(id_col, *[c for c in columns if c != id_col])
+    if exact_copies:
+        return df.distinct()
     return df.dropDuplicates([id_col])
 
 
-def export_lines(lines: DataFrame, flow: int = 1) -> DataFrame:
+def export_lines(lines: DataFrame, columns: Sequence[str] | None = None, flow: int = 1) -> DataFrame:
     """Export lines, each line counted once: the flow filter runs before the de-duplication."""
-    return unique_lines(filter_flow(lines, flow))
+    return unique_lines(filter_flow(lines, flow), columns)
 
 
 def sum_or_null(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.calendar import index_month, index_year, month_index
+from starlayer.operators.joins import broadcast_if_small
 from starlayer.operators.keys import dense_keys
 from starlayer.operators.selection import export_lines, totals, unique_lines
 from starlayer.operators.stats import exact_quantiles, line_fit, quantile_column
@@ -22,8 +23,9 @@ def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_lines")
 
 
-def exports_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_lines(lines_of(spark, data_dir))
+def exports_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Export lines (flow 1), one row per line id, with ``line_id`` and the given columns."""
+    return export_lines(lines_of(spark, data_dir), list(columns))
 
 
 def heading(col: str = "coNcm"):
@@ -41,17 +43,17 @@ def unit_value() -> F.Column:
 
 def exports_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total exports by state of origin and year."""
-    return totals(exports_of(spark, data_dir), ["coAno", "noUf"])
+    return totals(exports_of(spark, data_dir, "coAno", "noUf", "vlFob", "kgLiquido"), ["coAno", "noUf"])
 
 
 def exports_by_bloc_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total exports by economic bloc and month; countries without a bloc form the NULL group."""
-    return totals(exports_of(spark, data_dir), ["coAno", "coMes", "noBlocopt"])
+    return totals(exports_of(spark, data_dir, "coAno", "coMes", "noBlocopt", "vlFob", "kgLiquido"), ["coAno", "coMes", "noBlocopt"])
 
 
 def unit_value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted average price per kilogram of each product and month (lines with weight > 0)."""
-    t = totals(exports_of(spark, data_dir).filter(F.col("kgLiquido") > 0), ["coNcm", "coAno", "coMes"])
+    t = totals(exports_of(spark, data_dir, "coNcm", "coAno", "coMes", "vlFob", "kgLiquido").filter(F.col("kgLiquido") > 0), ["coNcm", "coAno", "coMes"])
     return t.select(
         "coNcm", "coAno", "coMes", "total_fob", "total_kg",
         (F.col("total_fob").cast("double") / F.col("total_kg").cast("double")).alias("unit_value"),
@@ -61,7 +63,7 @@ def unit_value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_balance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports, imports and their balance per partner country and year."""
-    lines = unique_lines(lines_of(spark, data_dir).filter(F.col("flow").isin(1, 2)))
+    lines = unique_lines(lines_of(spark, data_dir).filter(F.col("flow").isin(1, 2)), ["flow", "coAno", "noPaispt", "vlFob"])
     t = lines.groupBy("coAno", "noPaispt").agg(
         F.coalesce(F.sum(F.when(F.col("flow") == 1, F.col("vlFob"))), F.lit(0)).alias("export_fob"),
         F.coalesce(F.sum(F.when(F.col("flow") == 2, F.col("vlFob"))), F.lit(0)).alias("import_fob"),
@@ -71,7 +73,7 @@ def trade_balance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mode_mix_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of exported weight by transport mode at each customs office of exit."""
-    t = exports_of(spark, data_dir).groupBy("noUrf", "noVia").agg(
+    t = exports_of(spark, data_dir, "noUrf", "noVia", "kgLiquido").groupBy("noUrf", "noVia").agg(
         F.coalesce(F.sum("kgLiquido"), F.lit(0)).alias("total_kg"),
         F.count(F.lit(1)).alias("n_lines"),
     )
@@ -85,7 +87,7 @@ def mode_mix_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's share of the year's export value (the NULL country included)."""
-    t = exports_of(spark, data_dir).groupBy("coAno", "noPaispt").agg(F.sum("vlFob").alias("total_fob"))
+    t = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob").groupBy("coAno", "noPaispt").agg(F.sum("vlFob").alias("total_fob"))
     year = F.sum("total_fob").over(Window.partitionBy("coAno"))
     return t.select(
         "coAno", "noPaispt", "total_fob", year.alias("year_fob"),
@@ -99,7 +101,7 @@ def country_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_destinations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest destinations by export value in each year, ties at the boundary kept."""
     t = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob")
         .filter(F.col("noPaispt").isNotNull())
         .groupBy("coAno", "noPaispt")
         .agg(F.sum("vlFob").alias("total_fob"))
@@ -111,7 +113,7 @@ def top_destinations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest product codes by export value from each state, ties kept."""
     t = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "noUf", "coNcm", "vlFob")
         .filter(F.col("noUf").isNotNull())
         .groupBy("noUf", "coNcm")
         .agg(F.sum("vlFob").alias("total_fob"))
@@ -123,7 +125,7 @@ def top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_concentration_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Herfindahl-Hirschman index of each heading's destinations per year."""
     per_country = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "coNcm", "coAno", "noPaispt", "vlFob")
         .groupBy(heading().alias("heading"), "coAno", "noPaispt")
         .agg(F.sum("vlFob").alias("s"))
     )
@@ -149,7 +151,7 @@ def _monthly(df: DataFrame, keys: list[str], name: str = "total_fob") -> DataFra
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each destination's export value against the previous calendar month."""
-    m = _monthly(exports_of(spark, data_dir), ["noPaispt"])
+    m = _monthly(exports_of(spark, data_dir, "noPaispt", "coAno", "coMes", "vlFob"), ["noPaispt"])
     prev = F.sum("total_fob").over(Window.partitionBy("noPaispt").orderBy("_m").rangeBetween(-1, -1))
     return m.select(
         "noPaispt", "coAno", "coMes", "total_fob", prev.alias("prev_fob"),
@@ -161,7 +163,7 @@ def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each destination's monthly value against the same month a year earlier."""
-    m = _monthly(exports_of(spark, data_dir), ["noPaispt"])
+    m = _monthly(exports_of(spark, data_dir, "noPaispt", "coAno", "coMes", "vlFob"), ["noPaispt"])
     prev = F.sum("total_fob").over(Window.partitionBy("noPaispt").orderBy("_m").rangeBetween(-12, -12))
     return m.select(
         "noPaispt", "coAno", "coMes", "total_fob", prev.alias("prev_year_fob"),
@@ -173,14 +175,14 @@ def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_ytd_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date export value per destination, month by month."""
-    m = _monthly(exports_of(spark, data_dir), ["noPaispt"], "month_fob")
+    m = _monthly(exports_of(spark, data_dir, "noPaispt", "coAno", "coMes", "vlFob"), ["noPaispt"], "month_fob")
     w = Window.partitionBy("noPaispt", "coAno").orderBy("coMes").rangeBetween(Window.unboundedPreceding, 0)
     return m.select("noPaispt", "coAno", "coMes", "month_fob", F.sum("month_fob").over(w).alias("ytd_fob"))
 
 
 def rolling_12m_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing twelve-month export value per product code, across year boundaries."""
-    m = _monthly(exports_of(spark, data_dir), ["coNcm"], "month_fob")
+    m = _monthly(exports_of(spark, data_dir, "coNcm", "coAno", "coMes", "vlFob"), ["coNcm"], "month_fob")
     w = Window.partitionBy("coNcm").orderBy("_m").rangeBetween(-11, 0)
     return m.select("coNcm", "coAno", "coMes", "month_fob", F.sum("month_fob").over(w).alias("rolling_fob"))
 
@@ -190,12 +192,12 @@ def pivot_months_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     months = [
         F.sum(F.when(F.col("coMes") == m, F.col("vlFob"))).alias(f"m{m:02d}") for m in range(1, 13)
     ]
-    return exports_of(spark, data_dir).groupBy("noPaispt", "coAno").agg(*months, F.sum("vlFob").alias("year_fob"))
+    return exports_of(spark, data_dir, "noPaispt", "coAno", "coMes", "vlFob").groupBy("noPaispt", "coAno").agg(*months, F.sum("vlFob").alias("year_fob"))
 
 
 def new_and_lost_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations gained ('new') or lost ('lost') from one year to the next."""
-    exports = exports_of(spark, data_dir)
+    exports = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob")
     lo = exports.agg(F.min("coAno")).scalar()
     hi = exports.agg(F.max("coAno")).scalar()
     yearly = exports.filter(F.col("noPaispt").isNotNull()).groupBy("noPaispt", "coAno").agg(
@@ -214,7 +216,7 @@ def new_and_lost_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each calendar month's value compares with the average month, per heading."""
-    exports = exports_of(spark, data_dir).withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
+    exports = exports_of(spark, data_dir, "coNcm", "coAno", "coMes", "vlFob").withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
     span = exports.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
     # Years of the period holding each calendar month, and the period length: a dozen numbers.
     cal = span.select(F.explode(F.sequence("lo", "hi")).alias("_m")).select(index_month(F.col("_m")).alias("coMes"))
@@ -238,7 +240,7 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive months with exports, per destination (earliest on ties)."""
     active = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "noPaispt", "coAno", "coMes")
         .filter(F.col("noPaispt").isNotNull())
         .select("noPaispt", month_index(F.col("coAno"), F.col("coMes")).alias("_m"))
         .distinct()
@@ -259,7 +261,7 @@ def export_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_export_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """First month each product code went to each destination, and its value that month."""
     monthly = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "noPaispt", "coNcm", "coAno", "coMes", "vlFob")
         .filter(F.col("noPaispt").isNotNull())
         .groupBy("noPaispt", "coNcm", month_index(F.col("coAno"), F.col("coMes")).alias("_m"))
         .agg(F.sum("vlFob").alias("fob"))
@@ -286,7 +288,7 @@ def ncm_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("code").alias("level"), F.col("coNcm").alias("prefix")),
         )
     )
-    exploded = exports_of(spark, data_dir).select("coAno", "vlFob", "kgLiquido", levels.alias("_l"))
+    exploded = exports_of(spark, data_dir, "coAno", "coNcm", "vlFob", "kgLiquido").select("coAno", "vlFob", "kgLiquido", levels.alias("_l"))
     return exploded.groupBy("coAno", F.col("_l.level").alias("level"), F.col("_l.prefix").alias("prefix")).agg(
         F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg")
     )
@@ -294,7 +296,7 @@ def ncm_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_bloc_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals rolled up country -> bloc -> year; ``level`` tells subtotals from NULL groups."""
-    r = exports_of(spark, data_dir).rollup("coAno", "noBlocopt", "noPaispt").agg(
+    r = exports_of(spark, data_dir, "coAno", "noBlocopt", "noPaispt", "vlFob", "kgLiquido").rollup("coAno", "noBlocopt", "noPaispt").agg(
         F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
@@ -305,7 +307,7 @@ def rollup_bloc_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_via_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of transport mode and state, subtotals and grand total."""
-    c = exports_of(spark, data_dir).cube("noVia", "noUf").agg(
+    c = exports_of(spark, data_dir, "noVia", "noUf", "vlFob", "kgLiquido").cube("noVia", "noUf").agg(
         F.grouping("noVia").alias("_gv"), F.grouping("noUf").alias("_gu"),
         F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg"), F.count(F.lit(1)).alias("n_lines"),
     )
@@ -320,20 +322,22 @@ def cube_via_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_unit_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median price per kilogram of each product code and year."""
-    uv = exports_of(spark, data_dir).filter(F.col("kgLiquido") > 0).select("coNcm", "coAno", unit_value().alias("uv"))
+    uv = exports_of(spark, data_dir, "coNcm", "coAno", "vlFob", "kgLiquido").filter(F.col("kgLiquido") > 0).select("coNcm", "coAno", unit_value().alias("uv"))
     q = exact_quantiles(uv, ["coNcm", "coAno"], "uv", [0.5])
     return q.select("coNcm", "coAno", F.col(quantile_column(0.5)).alias("median_unit_value"), F.col("n").alias("n_lines"))
 
 
 def outlier_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced beyond three interquartile ranges from their product-year quartiles."""
-    uv = exports_of(spark, data_dir).filter(F.col("kgLiquido") > 0).select(
+    uv = exports_of(spark, data_dir, "coNcm", "coAno", "vlFob", "kgLiquido").filter(F.col("kgLiquido") > 0).select(
         "line_id", "coNcm", "coAno", unit_value().alias("unit_value")
     )
     q = exact_quantiles(uv, ["coNcm", "coAno"], "unit_value", [0.25, 0.75]).select(
         "coNcm", "coAno", F.col(quantile_column(0.25)).alias("q1"), F.col(quantile_column(0.75)).alias("q3")
-    )
-    j = uv.join(q, ["coNcm", "coAno"])
+    ).checkpoint()
+    # One row per (code, year): broadcast when its measured size allows, so a product-year holding
+    # a large share of the lines is never funnelled into one join task.
+    j = uv.join(broadcast_if_small(q), ["coNcm", "coAno"])
     iqr = F.col("q3") - F.col("q1")
     side = F.when(F.col("unit_value") < F.col("q1") - 3 * iqr, F.lit("low")).when(
         F.col("unit_value") > F.col("q3") + 3 * iqr, F.lit("high")
@@ -345,7 +349,7 @@ def outlier_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of export value against net weight per heading."""
-    lines = exports_of(spark, data_dir).filter(F.col("kgLiquido").isNotNull()).select(
+    lines = exports_of(spark, data_dir, "coNcm", "vlFob", "kgLiquido").filter(F.col("kgLiquido").isNotNull()).select(
         heading().alias("heading"), F.col("kgLiquido").cast("double").alias("x"), F.col("vlFob").cast("double").alias("y")
     )
     fit = line_fit(lines, ["heading"], "x", "y")
@@ -358,7 +362,7 @@ def export_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     Years without lines count as zero; the fit is computed from per-country sums over the
     years with lines and closed-form sums over the year range, so no zero rows are produced.
     """
-    exports = exports_of(spark, data_dir)
+    exports = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob")
     lo = exports.agg(F.min("coAno")).scalar()
     hi = exports.agg(F.max("coAno")).scalar()
     n = (hi - lo + 1).cast("double")
@@ -385,26 +389,27 @@ def stratified_sample_lines(spark: SparkSession, data_dir: str, fraction: float
     Lines are ordered inside their stratum by a seeded hash and numbered with range-partitioned
     dense keys, so even a stratum holding a large share of all lines is spread over many tasks.
     """
-    lines = exports_of(spark, data_dir).select(
+    lines = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob").select(
         "line_id", "coAno", "noPaispt", "vlFob", F.xxhash64(F.lit(seed), "line_id").alias("_r")
     )
     numbered = dense_keys(lines, [F.col("_r").asc(), F.col("line_id").asc()], "_k", ["coAno", "noPaispt"])
-    sizes = lines.groupBy("coAno", "noPaispt").agg(F.count(F.lit(1)).alias("stratum_size"))
-    j = numbered.join(sizes, ["coAno", "noPaispt"])
+    sizes = lines.groupBy("coAno", "noPaispt").agg(F.count(F.lit(1)).alias("stratum_size")).checkpoint()
+    # One row per stratum, broadcast when small enough: the largest stratum never lands in one task.
+    j = numbered.join(broadcast_if_small(sizes), ["coAno", "noPaispt"])
     j = j.filter(F.col("_k") <= F.ceil(F.lit(fraction) * F.col("stratum_size")))
     return j.select("line_id", "coAno", "noPaispt", "vlFob", "stratum_size")
 
 
 def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct destinations per product code and year (HyperLogLog++, ~1% error)."""
-    return exports_of(spark, data_dir).groupBy("coNcm", "coAno").agg(
+    return exports_of(spark, data_dir, "coNcm", "coAno", "noPaispt").groupBy("coNcm", "coAno").agg(
         F.approx_count_distinct("noPaispt", rsd=0.01).alias("n_countries_est")
     )
 
 
 def approx_unit_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile price per kilogram per heading and year."""
-    uv = exports_of(spark, data_dir).filter(F.col("kgLiquido") > 0).select(
+    uv = exports_of(spark, data_dir, "coNcm", "coAno", "vlFob", "kgLiquido").filter(F.col("kgLiquido") > 0).select(
         heading().alias("heading"), "coAno", unit_value().alias("uv")
     )
     g = uv.groupBy("heading", "coAno").agg(
@@ -420,7 +425,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, support: float = 0.0
     Counts are exact: a partial aggregation per task keeps one counter per route seen there, and
     the number of routes is bounded by states x offices x destinations, not by the line count.
     """
-    exports = exports_of(spark, data_dir)
+    exports = exports_of(spark, data_dir, "noUf", "noUrf", "noPaispt")
     routes = exports.groupBy("noUf", "noUrf", "noPaispt").agg(F.count(F.lit(1)).alias("n_lines_est"))
     n = exports.agg(F.count(F.lit(1))).scalar()
     return routes.filter(F.col("n_lines_est") >= F.lit(support) * n)

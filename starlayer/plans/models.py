@@ -23,7 +23,7 @@ from starlayer.plans.lines import exports_of, heading, unit_value
 def route_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of states and destinations in the export network weighted by value."""
     edges = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "noUf", "noPaispt", "vlFob")
         .filter(F.col("noUf").isNotNull() & F.col("noPaispt").isNotNull())
         .groupBy("noUf", "noPaispt")
         .agg(F.sum("vlFob").cast("double").alias("w"))
@@ -41,7 +41,7 @@ def route_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_mix_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of every pair of destinations' export value by product code."""
     vectors = (
-        exports_of(spark, data_dir)
+        exports_of(spark, data_dir, "noPaispt", "coNcm", "vlFob")
         .filter(F.col("noPaispt").isNotNull())
         .groupBy(F.col("noPaispt").alias("item"), F.col("coNcm").alias("dim"))
         .agg(F.sum("vlFob").cast("double").alias("v"))
@@ -60,7 +60,7 @@ def destination_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6,
     runs on standardised features. Output: one row per destination with its cluster, total value
     and distance to its cluster centre.
     """
-    exports = exports_of(spark, data_dir).filter(F.col("noPaispt").isNotNull())
+    exports = exports_of(spark, data_dir, "noPaispt", "coNcm", "coMes", "vlFob").filter(F.col("noPaispt").isNotNull())
     total = F.sum("fob").over(Window.partitionBy("noPaispt"))
     mix = (
         exports.groupBy("noPaispt", heading().alias("heading")).agg(F.sum("vlFob").cast("double").alias("fob"))
@@ -104,7 +104,7 @@ def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     twelve months) and a deseasonalised linear trend. The forecast is
     ``max(0, level + trend * (h + 5.5)) * profile(month)``, h months after the last month.
     """
-    exports = exports_of(spark, data_dir).withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
+    exports = exports_of(spark, data_dir, "coAno", "coMes", "coNcm", "noPaispt", "vlFob").withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
     lo = exports.agg(F.min("_m")).scalar()
     hi = exports.agg(F.max("_m")).scalar()
     monthly = exports.groupBy(heading().alias("heading"), "noPaispt", "_m").agg(F.sum("vlFob").cast("double").alias("y"))
@@ -142,7 +142,7 @@ def unit_value_anomaly_model(spark: SparkSession, data_dir: str, threshold: floa
     units of the residual standard deviation, and lines beyond ``threshold`` are flagged.
     Lines without a positive weight and value get no price and no score.
     """
-    exports = exports_of(spark, data_dir).select(
+    exports = exports_of(spark, data_dir, "coNcm", "noPaispt", "noVia", "coMes", "vlFob", "kgLiquido").select(
         "line_id", "coNcm", "noPaispt", "noVia", "coMes", "vlFob", "kgLiquido",
         unit_value().alias("unit_value"),
     )

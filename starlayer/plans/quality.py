@@ -252,7 +252,7 @@ def extract_vs_lines_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     latest = per_run.groupBy("ano", "mes").agg(
         F.max_by("fob", F.struct("loaded_at", "extract_id")).alias("extract_fob")
     ).withColumn("in_extracts", F.lit(True))
-    lines = export_lines(_lines(spark, data_dir)).groupBy(
+    lines = export_lines(_lines(spark, data_dir), ["coAno", "coMes", "vlFob"]).groupBy(
         F.col("coAno").alias("ano"), F.col("coMes").alias("mes")
     ).agg(F.sum("vlFob").alias("lines_fob")).withColumn("in_lines", F.lit(True))
     j = latest.join(lines, ["ano", "mes"], "full_outer")
@@ -280,7 +280,7 @@ def dedupe_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_registration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their shipment month lines are registered, bucketed, per month and flow."""
-    lines = unique_lines(_lines(spark, data_dir))
+    lines = unique_lines(_lines(spark, data_dir), ["coAno", "coMes", "flow", "registered_at", "vlFob"])
     lag = whole_days_between(next_month_start_utc(F.col("coAno"), F.col("coMes")), F.col("registered_at"))
     bucket = (
         F.when(lag < 0, "in_month").when(lag <= 30, "0_30").when(lag <= 90, "31_90")
@@ -310,7 +310,7 @@ def data_freshness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country code of every destination name in the lines, exposing names with no match."""
     names = (
-        unique_lines(_lines(spark, data_dir))
+        unique_lines(_lines(spark, data_dir), ["noPaispt"])
         .filter(F.col("noPaispt").isNotNull())
         .groupBy("noPaispt")
         .agg(F.count(F.lit(1)).alias("n_lines"))
@@ -324,7 +324,7 @@ def enrich_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_description_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the catalogue description valid in its year, and whether they agree."""
-    lines = unique_lines(_lines(spark, data_dir)).select("line_id", "coNcm", "coAno", "noNcmpt")
+    lines = unique_lines(_lines(spark, data_dir), ["coNcm", "coAno", "noNcmpt"])
     catalog = broadcast_if_small(
         read_table(spark, data_dir, "ncm_products").select(
             F.col("coNcm").alias("_code"), "startYear", "endYear",

@@ -55,7 +55,7 @@ def member_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export value, weight and line count by year, month and the six attributes."""
-    lines = unique_lines(filter_flow(_lines(spark, data_dir), X.EXPORT_FLOW))
+    lines = unique_lines(filter_flow(_lines(spark, data_dir), X.EXPORT_FLOW), [*DETAIL_KEYS, "vlFob", "kgLiquido"])
     return lines.groupBy(*DETAIL_KEYS).agg(
         F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg"), F.count(F.lit(1)).alias("n_lines")
     )
@@ -64,7 +64,7 @@ def trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_extract(lines: DataFrame, codes: DataFrame, years: tuple[int, int], months: tuple[int, int]) -> DataFrame:
     """Flow, period and product filters, then totals per month and attributes, shaped as bronze text."""
     kept = filter_members(filter_period(filter_flow(lines, X.EXPORT_FLOW), years, months), {"coNcm": codes})
-    sums = unique_lines(kept).groupBy(*DETAIL_KEYS).agg(F.sum("vlFob").alias("fob"), F.sum("kgLiquido").alias("kg"))
+    sums = unique_lines(kept, [*DETAIL_KEYS, "vlFob", "kgLiquido"]).groupBy(*DETAIL_KEYS).agg(F.sum("vlFob").alias("fob"), F.sum("kgLiquido").alias("kg"))
     return sums.select(
         F.col("coAno").cast("string").alias("coAno"),
         F.lpad(F.col("coMes").cast("string"), 2, "0").alias("coMes"),
