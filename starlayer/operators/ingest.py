@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions import json_body as J
+from starlayer.operators.joins import broadcast_if_small
 
 NO_RESPONSE = "no_response"
 HTTP_STATUS = "http_status"
@@ -104,7 +105,7 @@ def record_fields(records: DataFrame) -> DataFrame:
 
 def chosen_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """Records of the chosen fetches only; other bodies are never exploded."""
-    picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
+    picked = responses.join(broadcast_if_small(chosen.select("response_id")), "response_id", "left_semi")
     return parsed_records(picked)
 
 

@@ -23,6 +23,16 @@ def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_lines")
 
 
+def export_span(spark: SparkSession, data_dir: str, column: F.Column | str) -> tuple[F.Column, F.Column]:
+    """(min, max) of a column over export lines, as scalar subqueries.
+
+    Repeats cannot change a minimum or maximum, so the raw scan is used: no de-duplication.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    raw = lines_of(spark, data_dir).filter(F.col("flow") == 1).select(value.alias("_v"))
+    return raw.agg(F.min("_v")).scalar(), raw.agg(F.max("_v")).scalar()
+
+
 def exports_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Export lines (flow 1), one row per line id, with ``line_id`` and the given columns."""
     return export_lines(lines_of(spark, data_dir), list(columns))
@@ -198,8 +208,7 @@ def pivot_months_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_and_lost_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations gained ('new') or lost ('lost') from one year to the next."""
     exports = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob")
-    lo = exports.agg(F.min("coAno")).scalar()
-    hi = exports.agg(F.max("coAno")).scalar()
+    lo, hi = export_span(spark, data_dir, "coAno")
     yearly = exports.filter(F.col("noPaispt").isNotNull()).groupBy("noPaispt", "coAno").agg(
         F.sum("vlFob").alias("fob")
     )
@@ -216,8 +225,10 @@ def new_and_lost_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each calendar month's value compares with the average month, per heading."""
-    exports = exports_of(spark, data_dir, "coNcm", "coAno", "coMes", "vlFob").withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
-    span = exports.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
+    exports = exports_of(spark, data_dir, "coNcm", "coAno", "coMes", "vlFob")
+    # Months of the period, from the raw scan (repeats cannot move the first or last month).
+    raw = lines_of(spark, data_dir).filter(F.col("flow") == 1).select(month_index(F.col("coAno"), F.col("coMes")).alias("_m"))
+    span = raw.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
     # Years of the period holding each calendar month, and the period length: a dozen numbers.
     cal = span.select(F.explode(F.sequence("lo", "hi")).alias("_m")).select(index_month(F.col("_m")).alias("coMes"))
     per_month = cal.groupBy("coMes").agg(F.count(F.lit(1)).alias("n_years"))
@@ -363,8 +374,7 @@ def export_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     years with lines and closed-form sums over the year range, so no zero rows are produced.
     """
     exports = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob")
-    lo = exports.agg(F.min("coAno")).scalar()
-    hi = exports.agg(F.max("coAno")).scalar()
+    lo, hi = export_span(spark, data_dir, "coAno")
     n = (hi - lo + 1).cast("double")
     xm = (lo + hi) / 2.0
     sxx = n * (n * n - 1) / 12.0
@@ -427,5 +437,5 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, support: float = 0.0
     """
     exports = exports_of(spark, data_dir, "noUf", "noUrf", "noPaispt")
     routes = exports.groupBy("noUf", "noUrf", "noPaispt").agg(F.count(F.lit(1)).alias("n_lines_est"))
-    n = exports.agg(F.count(F.lit(1))).scalar()
+    n = routes.agg(F.sum("n_lines_est")).scalar()
     return routes.filter(F.col("n_lines_est") >= F.lit(support) * n)

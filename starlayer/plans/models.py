@@ -17,7 +17,7 @@ from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators.graph import weighted_pagerank
 from starlayer.operators.similarity import all_pairs_cosine
 from starlayer.operators.stats import line_fit
-from starlayer.plans.lines import exports_of, heading, unit_value
+from starlayer.plans.lines import export_span, exports_of, heading, unit_value
 
 
 def route_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,7 @@ def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     ``max(0, level + trend * (h + 5.5)) * profile(month)``, h months after the last month.
     """
     exports = exports_of(spark, data_dir, "coAno", "coMes", "coNcm", "noPaispt", "vlFob").withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
-    lo = exports.agg(F.min("_m")).scalar()
-    hi = exports.agg(F.max("_m")).scalar()
+    lo, hi = export_span(spark, data_dir, month_index(F.col("coAno"), F.col("coMes")))
     monthly = exports.groupBy(heading().alias("heading"), "noPaispt", "_m").agg(F.sum("vlFob").cast("double").alias("y"))
     series = monthly.select("heading", "noPaispt").distinct()
     # One row per series and month of the period: bounded by the calendar, not by the lines.

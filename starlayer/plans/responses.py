@@ -11,6 +11,7 @@ from starlayer.config import job_root, new_run_id
 from starlayer.functions import json_body as J
 from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators import ingest as I
+from starlayer.operators.joins import broadcast_if_small
 from starlayer.operators.sinks import remove_own_folder, write_layer
 from starlayer.sources.tables import read_layer, read_table
 
@@ -30,7 +31,8 @@ def write_verdicts(spark: SparkSession, responses: DataFrame, verdicts: DataFram
     vpath = write_layer(verdicts, f"{root}/validation")
     verdicts = read_layer(spark, vpath)
     rejected = verdicts.filter(~F.col("accepted")).select("response_id", "reason")
-    write_layer(responses.join(rejected, "response_id"), f"{root}/quarantine")
+    # One small row per rejected fetch, measured before it is broadcast: bodies are not shuffled.
+    write_layer(responses.join(broadcast_if_small(rejected), "response_id"), f"{root}/quarantine")
     return verdicts
 
 
@@ -94,7 +96,7 @@ def land_bronze(spark: SparkSession, responses: DataFrame, root: str, run_id: st
     parsed = read_layer(spark, staging)
     verdicts = write_verdicts(spark, responses, I.latest_flag(parsed.drop("records")), root)
     chosen = verdicts.filter(F.col("is_latest")).select("response_id")
-    records = parsed.join(chosen, "response_id", "left_semi").select("response_id", F.inline("records"))
+    records = parsed.join(broadcast_if_small(chosen), "response_id", "left_semi").select("response_id", F.inline("records"))
     n_rows = records.count()
     if n_rows == 0:
         remove_own_folder(spark, staging)
