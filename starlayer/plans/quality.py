@@ -14,10 +14,11 @@ from starlayer.config import job_root
 from starlayer.functions.calendar import next_month_start_utc, whole_days_between
 from starlayer.functions.casts import lenient_float, lenient_int, plain_decimal_text
 from starlayer.functions.text import normal_form_col
+from starlayer.operators.incremental import month_winners, rows_of_winners
 from starlayer.operators.joins import broadcast_if_small
 from starlayer.operators.selection import export_lines, unique_lines
 from starlayer.operators.sinks import write_layer
-from starlayer.operators.star import small_side
+from starlayer.operators.star import key_members, small_side
 from starlayer.plans import exports as X
 from starlayer.plans.warehouse import silver_from_extracts, star_from_silver
 from starlayer.sources.tables import read_layer, read_table
@@ -342,3 +343,44 @@ def product_description_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("noNcmpt").isNotNull() & F.col("catalog_desc").isNotNull(),
                F.col("noNcmpt") == F.col("catalog_desc")).alias("desc_matches"),
     )
+
+
+def country_totals_single_bloc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly value and weight per destination with each delivery counted once.
+
+    A country in two blocs is delivered once per bloc with the same measures, so totals over the
+    raw rows double count it. Per month only the latest run covering it counts (later runs restate
+    earlier ones); inside that run, rows equal in everything but the bloc are one delivery.
+    """
+    silver = silver_from_extracts(_extracts(spark, data_dir))
+    winners = month_winners(silver).checkpoint()
+    latest = rows_of_winners(silver, broadcast_if_small(winners))
+    delivery = ["ano", "mes", "cod_ncm", "desc_item", "uf_origem", "pais", "via", "urf", "valor_fob_us", "kgLiquido"]
+    per_delivery = latest.groupBy(*delivery).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_delivery.groupBy("ano", "mes", "pais").agg(
+        F.sum(F.col("valor_fob_us").cast("double")).alias("total_fob_us"),
+        F.sum(F.col("kgLiquido").cast("double")).alias("total_kg"),
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.sum(F.col("_copies") - 1).alias("n_repeats"),
+    )
+
+
+def dimension_key_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose surrogate key changes when the latest run joins the data.
+
+    Keys are rebuilt on every full build (NULL first, then byte order), so a new member sorting
+    before existing ones shifts their keys; facts keyed in an earlier build then point at other
+    members. One row per attribute and member present before and after whose key moved.
+    """
+    extracts = _extracts(spark, data_dir)
+    latest = extracts.agg(F.max(F.struct("loaded_at", "extract_id")).alias("_l")).select("_l.extract_id").scalar()
+    before = silver_from_extracts(extracts.filter(F.col("extract_id") != latest))
+    after = silver_from_extracts(extracts)
+    attrs = list(X.DIMENSION_TABLES)
+    kb = key_members(before, attrs).withColumnRenamed("key", "key_before")
+    ka = key_members(after, attrs).withColumnRenamed("key", "key_after")
+    on = (kb["attribute"] == ka["attribute"]) & kb["value"].eqNullSafe(ka["value"])
+    both = kb.join(ka, on).select(kb["attribute"], kb["value"].alias("member"), "key_before", "key_after")
+    return both.filter(F.col("key_before") != F.col("key_after")).select(
+        "attribute", "member", F.col("key_before").cast("int").alias("key_before"), F.col("key_after").cast("int").alias("key_after")
+    )
