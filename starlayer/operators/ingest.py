@@ -83,7 +83,7 @@ def parsed_records(responses: DataFrame, keep: tuple[str, ...] = ("response_id",
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Every response with its verdict and its parsed records, from one parse of each body.
+    """Every response with its outcome and its parsed records, from one parse of each body.
 
     Columns: the input columns except the body, ``reason``, ``record_count``, ``accepted`` and
     ``records`` (array of flat records, NULL unless data.list is an array).

@@ -26,25 +26,25 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
-def write_verdicts(spark: SparkSession, responses: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
-    """Write the verdicts (small rows) and a quarantine of the rejected responses, kept whole."""
-    vpath = write_layer(verdicts, f"{root}/validation")
-    verdicts = read_layer(spark, vpath)
-    rejected = verdicts.filter(~F.col("accepted")).select("response_id", "reason")
+def write_outcomes(spark: SparkSession, responses: DataFrame, outcomes: DataFrame, root: str) -> DataFrame:
+    """Write the outcomes (small rows) and a quarantine of the rejected responses, kept whole."""
+    vpath = write_layer(outcomes, f"{root}/validation")
+    outcomes = read_layer(spark, vpath)
+    rejected = outcomes.filter(~F.col("accepted")).select("response_id", "reason")
     # One small row per rejected fetch, measured before it is broadcast: bodies are not shuffled.
     write_layer(responses.join(broadcast_if_small(rejected), "response_id"), f"{root}/quarantine")
-    return verdicts
+    return outcomes
 
 
 def validate_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Classify every fetch, write the verdicts and a quarantine of the rejected responses."""
-    return write_verdicts(spark, responses, I.latest_flag(I.classify_responses(responses)), root)
+    """Classify every fetch, write the outcomes and a quarantine of the rejected responses."""
+    return write_outcomes(spark, responses, I.latest_flag(I.classify_responses(responses)), root)
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted or rejected, with one reason, per fetch; rejected fetches are quarantined."""
-    verdicts = validate_responses(spark, _responses(spark, data_dir), job_root(spark, "response_validation"))
-    return verdicts.select("response_id", "request_id", "accepted", "reason", "record_count", "is_latest")
+    outcomes = validate_responses(spark, _responses(spark, data_dir), job_root(spark, "response_validation"))
+    return outcomes.select("response_id", "request_id", "accepted", "reason", "record_count", "is_latest")
 
 
 def latest_fetch_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, responses: DataFrame, root: str, run_id: str | None = None) -> dict:
     """Validate, choose and flatten responses, then replace bronze at ``<root>/bronze``.
 
-    Each body is parsed once, into a staging table of verdicts and records; the verdicts and the
+    Each body is parsed once, into a staging table of outcomes and records; the outcomes and the
     quarantine are written from it, and the records of each request's chosen fetch are counted
     there: an extract without any record is refused before the previous bronze is touched.
     Extra record fields are kept in bronze as one text column per dotted path. Returns the bronze
@@ -94,8 +94,8 @@ def land_bronze(spark: SparkSession, responses: DataFrame, root: str, run_id: st
     staging = f"{root}/_staging/parsed-{run_id}"
     write_layer(I.parse_responses(responses), staging)
     parsed = read_layer(spark, staging)
-    verdicts = write_verdicts(spark, responses, I.latest_flag(parsed.drop("records")), root)
-    chosen = verdicts.filter(F.col("is_latest")).select("response_id")
+    outcomes = write_outcomes(spark, responses, I.latest_flag(parsed.drop("records")), root)
+    chosen = outcomes.filter(F.col("is_latest")).select("response_id")
     records = parsed.join(broadcast_if_small(chosen), "response_id", "left_semi").select("response_id", F.inline("records"))
     n_rows = records.count()
     if n_rows == 0:

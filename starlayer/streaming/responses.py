@@ -28,11 +28,11 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     current_path = current_version(spark, f"{root}/chosen")
     if current_path is not None and current_path.endswith(f"/{version}"):
         return  # this batch committed before the stream stopped; its replay has nothing to do
-    verdicts = I.classify_responses(batch)
-    write_layer(verdicts.filter(~F.col("accepted")).select("response_id", "request_id", "reason"),
+    outcomes = I.classify_responses(batch)
+    write_layer(outcomes.filter(~F.col("accepted")).select("response_id", "request_id", "reason"),
                 f"{root}/quarantine/batch={batch_id}")
     current = read_layer(spark, current_path).select(*CHOSEN_COLUMNS) if current_path else None
-    candidates = verdicts.filter(F.col("accepted")).select(*CHOSEN_COLUMNS)
+    candidates = outcomes.filter(F.col("accepted")).select(*CHOSEN_COLUMNS)
     pool = candidates if current is None else current.unionByName(candidates)
     chosen = pool.groupBy("request_id").agg(
         F.max_by(F.struct("response_id", "fetched_at"), F.struct("fetched_at", "response_id")).alias("_c")
