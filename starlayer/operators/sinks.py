@@ -52,7 +52,15 @@ def publish(spark: SparkSession, database: str, locations: Mapping[str, str]) ->
     names = []
     for name, path in locations.items():
         qualified = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            # Repoint in one catalog operation: readers see the old or the new table, never none.
+            try:
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                spark.sql(f"REFRESH TABLE {qualified}")
+                names.append(f"{database}.{name}")
+                continue
+            except Exception:
+                spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         names.append(f"{database}.{name}")
     return names

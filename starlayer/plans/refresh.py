@@ -44,10 +44,13 @@ def publish_gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_name(responses: DataFrame) -> str:
-    """A name derived from the input, so a restarted run finds the folder of the stopped one."""
+    """A name derived from the input, so a restarted run finds the folder of the stopped one.
+
+    Only ids and fetch times are read (two small columns), never the bodies.
+    """
     s = responses.agg(
         F.count(F.lit(1)).alias("n"), F.max("response_id").alias("r"), F.max("fetched_at").alias("t"),
-        F.sum(F.crc32(F.coalesce(F.col("body"), F.lit("")))).alias("h"),
+        F.sum(F.xxhash64("response_id", "fetched_at") % 1000000007).alias("h"),
     ).first()
     stamp = s["t"].strftime("%Y%m%dT%H%M%S") if s["t"] else "none"
     return f"run-{s['n']}-{s['r']}-{stamp}-{s['h']}"

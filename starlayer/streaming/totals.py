@@ -1,7 +1,7 @@
 """Running monthly export totals per destination from detail lines as they are registered.
 
 A line counts once per ``line_id`` (repeats are exact copies, so they share ``registered_at`` and
-are deduplicated in the state store within the watermark) and only when it is registered at most
+are deduplicated in the state store within a watermark covering the lateness bound and arrival disorder) and only when it is registered at most
 90 days after the first instant of the month following its shipment month; later lines are
 excluded by that rule, not by arrival order. Totals live in the aggregation state (one row per
 month and destination) and the sink rewrites the table with the complete result each batch.
@@ -26,8 +26,14 @@ def on_time(lateness_days: int = LATENESS_DAYS) -> F.Column:
     return F.col("registered_at") <= deadline
 
 
-def monthly_totals_stream(lines: DataFrame, dedupe_horizon: str = "400 days") -> DataFrame:
-    """Streaming aggregate of on-time export lines per (coAno, coMes, noPaispt)."""
+def monthly_totals_stream(lines: DataFrame, disorder_days: int = 60) -> DataFrame:
+    """Streaming aggregate of on-time export lines per (coAno, coMes, noPaispt).
+
+    Copies of a line share its ``registered_at``, so the de-duplication state only spans the
+    lateness bound plus ``disorder_days`` of arrival disorder (files delivered out of registration
+    order); a line older than that when it arrives would be dropped by the watermark.
+    """
+    dedupe_horizon = f"{LATENESS_DAYS + disorder_days} days"
     exports = lines.filter((F.col("flow") == 1) & on_time())
     unique = exports.withWatermark("registered_at", dedupe_horizon).dropDuplicatesWithinWatermark(["line_id"])
     return unique.groupBy("coAno", "coMes", "noPaispt").agg(
