@@ -9,8 +9,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def month_index(year: Column, month: Column) -> Column:
-    """A running month number: consecutive calendar months differ by exactly one."""
-    return year.cast("int") * 12 + (month.cast("int") - 1)
+    """A running month number: consecutive calendar months differ by exactly one (64-bit, no overflow)."""
+    return year.cast("long") * 12 + (month.cast("long") - 1)
 
 
 def index_year(idx: Column) -> Column:
@@ -21,15 +21,20 @@ def index_month(idx: Column) -> Column:
     return (F.pmod(idx, F.lit(12)) + 1).cast("int")
 
 
+def _valid(year: Column, month: Column) -> Column:
+    # Calendar fields a timestamp can hold; anything else yields NULL instead of an error.
+    return month.between(1, 12) & year.between(1, 9998)
+
+
 def month_start_utc(year: Column, month: Column) -> Column:
     """First instant (UTC) of the month; NULL when the month is outside 1-12."""
-    ok = month.between(1, 12) & year.isNotNull()
+    ok = _valid(year, month)
     return F.when(ok, F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
 
 
 def next_month_start_utc(year: Column, month: Column) -> Column:
     """First instant (UTC) of the month after (year, month); NULL for a month outside 1-12."""
-    ok = month.between(1, 12) & year.isNotNull()
+    ok = _valid(year, month)
     nxt = month_index(year, month) + 1
     return F.when(
         ok,
