@@ -138,3 +138,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
         .groupBy("response_id", "field", "kind")
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
+
+
+def shape(df: DataFrame) -> DataFrame:
+    """Row and column count of a table as one row ``(n_rows, n_cols)``."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_cols", F.lit(len(df.columns)).cast("int"))

@@ -91,6 +91,30 @@ def lookup_keys(
     return df
 
 
+def small_side(df: DataFrame, rows: int | None) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count is within the configured bound."""
+    if rows is not None and rows <= broadcast_max_rows(df.sparkSession):
+        return F.broadcast(df)
+    return df
+
+
+def lookup_key(df: DataFrame, dim: DataFrame, attr: str, null_safe: bool = False, dim_rows: int | None = None) -> DataFrame:
+    """Attach ``id_<attr>`` from a two-column dimension ``(id_<attr>, <attr>)`` by a many-to-one join.
+
+    The dimension is broadcast when its row count (``dim_rows``, measured when not given) is
+    within the session's bound.
+    """
+    rows = dim.count() if dim_rows is None else dim_rows
+    d = small_side(dim.withColumnRenamed(attr, "_sl_member"), rows)
+    cond = df[attr].eqNullSafe(d["_sl_member"]) if null_safe else df[attr] == d["_sl_member"]
+    return df.join(d, cond, "inner").drop("_sl_member")
+
+
+def project_fact(df: DataFrame, keep: Sequence[str], key_attrs: Sequence[str]) -> DataFrame:
+    """The fact layout: the kept source columns, then ``id_<attr>`` for each attribute, in order."""
+    return df.select(*keep, *[f"id_{a}" for a in key_attrs])
+
+
 def build_star(
     df: DataFrame,
     dimension_tables: Mapping[str, str],
@@ -108,13 +132,6 @@ def build_star(
     keyed = key_members(df, attrs)
     sizes = dimension_sizes(keyed)
     with_keys = lookup_keys(df, keyed, attrs, null_safe=null_safe, sizes=sizes)
-    fact = with_keys.select(*keep, *[f"id_{a}" for a in key_order])
+    fact = project_fact(with_keys, keep, key_order)
     dims = {table: dimension(keyed, a) for a, table in dimension_tables.items()}
     return Star(fact=fact, dimensions=dims, sizes={t: sizes.get(a, 0) for a, t in dimension_tables.items()})
-
-
-def small_side(df: DataFrame, rows: int | None) -> DataFrame:
-    """Mark ``df`` for broadcast when its measured row count is within the configured bound."""
-    if rows is not None and rows <= broadcast_max_rows(df.sparkSession):
-        return F.broadcast(df)
-    return df

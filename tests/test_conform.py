@@ -86,3 +86,23 @@ def test_dense_keys_per_group(spark):
     df = spark.createDataFrame(rows, "g string, v string")
     got = {(r["g"], r["v"]): r["k"] for r in dense_keys(df, [F.col("v").asc_nulls_first()], "k", ["g"], 3).collect()}
     assert got == {("a", None): 1, ("a", "b"): 2, ("a", "z"): 3, ("b", "Q"): 1, ("b", "q"): 2}
+
+
+def test_single_lookup_plain_and_null_safe(spark):
+    from starlayer.operators.star import build_dimension, lookup_key, project_fact
+
+    df = spark.createDataFrame([("x", 1.0), (None, 2.0), ("y", 3.0), ("x", 4.0)], "pais string, v double")
+    dim = build_dimension(df, "pais")
+    assert sorted(tuple(r) for r in dim.collect()) == [(1, None), (2, "x"), (3, "y")]
+    plain = lookup_key(df, dim, "pais")
+    assert sorted((r["v"], r["id_pais"]) for r in plain.collect()) == [(1.0, 2), (3.0, 3), (4.0, 2)]
+    safe = project_fact(lookup_key(df, dim, "pais", null_safe=True), ["v"], ["pais"])
+    assert safe.columns == ["v", "id_pais"]
+    assert sorted(tuple(r) for r in safe.collect()) == [(1.0, 2), (2.0, 1), (3.0, 3), (4.0, 2)]
+
+
+def test_shape(spark):
+    from starlayer.operators.ingest import shape
+
+    row = shape(spark.range(5).withColumn("a", F.lit(1))).first()
+    assert (row["n_rows"], row["n_cols"]) == (5, 2)
