@@ -16,3 +16,19 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
     """
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= broadcast_max_rows(df.sparkSession) else df
+
+
+def join_on(left: DataFrame, right: DataFrame, cols, how: str = "inner") -> DataFrame:
+    """Join on equal ``cols`` where NULL matches NULL (group keys treat NULL as a value of its own).
+
+    The result keeps the left side's copy of the key columns.
+    """
+    cols = list(cols)
+    renamed = right.select(*[F.col(c).alias(f"_jk_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(renamed[f"_jk_{c}"])
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    return joined.drop(*[f"_jk_{c}" for c in cols])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.config import ensure_checkpoint_dir
+from starlayer.operators.joins import join_on
 
 _PID = "_sl_pid"
 _POS = "_sl_pos"
@@ -53,7 +54,7 @@ def dense_keys(
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_sl_offset", F.coalesce(F.sum("_sl_n").over(before), F.lit(0)))
     # Bounded by (#partitions x #groups) rows whatever the data size: safe to broadcast.
-    keyed = local.join(F.broadcast(offsets.drop("_sl_n")), [*group_cols, _PID])
+    keyed = join_on(local, F.broadcast(offsets.drop("_sl_n")), [*group_cols, _PID])
     return keyed.withColumn(
         key_col, F.col("_sl_offset") + F.col(_POS) - F.col("_sl_start") + 1
     ).drop(_PID, _POS, "_sl_offset", "_sl_start")

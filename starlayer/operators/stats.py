@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.operators.joins import join_on
 from starlayer.operators.keys import dense_keys
 
 
@@ -44,7 +45,7 @@ def exact_quantiles(
         (F.floor("q.at") + 1).alias("lo"), (F.ceil("q.at") + 1).alias("hi"),
     )
     wanted = pos.select(*group_cols, "qi", "at", "lo", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_rank"))
-    picked = ranked.join(wanted, [*group_cols, "_rank"])
+    picked = join_on(ranked, wanted, [*group_cols, "_rank"])
     interp = picked.groupBy(*group_cols, "qi").agg(
         F.max(F.when(F.col("_rank") == F.col("lo"), F.col("_v"))).alias("v_lo"),
         F.max(F.when(F.col("_rank") != F.col("lo"), F.col("_v"))).alias("v_hi"),
@@ -58,7 +59,7 @@ def exact_quantiles(
     wide = interp.groupBy(*group_cols).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(_qname(p)) for i, p in enumerate(probs)]
     )
-    return sizes.join(wide, list(group_cols), "left")
+    return join_on(sizes, wide, list(group_cols), "left")
 
 
 def quantile_column(p: float) -> str:

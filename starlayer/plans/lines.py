@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.calendar import index_month, index_year, month_index
-from starlayer.operators.joins import broadcast_if_small
-from starlayer.operators.keys import dense_keys
+from starlayer.operators.joins import broadcast_if_small, join_on
+from starlayer.operators.sampling import stratified_sample
 from starlayer.operators.selection import export_lines, totals, unique_lines
 from starlayer.operators.stats import exact_quantiles, line_fit, quantile_column
 from starlayer.sources.tables import read_table
@@ -348,7 +348,7 @@ def outlier_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     ).checkpoint()
     # One row per (code, year): broadcast when its measured size allows, so a product-year holding
     # a large share of the lines is never funnelled into one join task.
-    j = uv.join(broadcast_if_small(q), ["coNcm", "coAno"])
+    j = join_on(uv, broadcast_if_small(q), ["coNcm", "coAno"])
     iqr = F.col("q3") - F.col("q1")
     side = F.when(F.col("unit_value") < F.col("q1") - 3 * iqr, F.lit("low")).when(
         F.col("unit_value") > F.col("q3") + 3 * iqr, F.lit("high")
@@ -396,18 +396,12 @@ def export_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sample_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Exactly ceil(fraction * n) random lines from each (year, destination) stratum.
 
-    Lines are ordered inside their stratum by a seeded hash and numbered with range-partitioned
-    dense keys, so even a stratum holding a large share of all lines is spread over many tasks.
+    Lines are ordered inside their stratum by a seeded hash; only a per-stratum cut of candidates
+    is ranked (see :func:`stratified_sample`), so the work stays near ``fraction`` of the lines.
     """
-    lines = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob").select(
-        "line_id", "coAno", "noPaispt", "vlFob", F.xxhash64(F.lit(seed), "line_id").alias("_r")
-    )
-    numbered = dense_keys(lines, [F.col("_r").asc(), F.col("line_id").asc()], "_k", ["coAno", "noPaispt"])
-    sizes = lines.groupBy("coAno", "noPaispt").agg(F.count(F.lit(1)).alias("stratum_size")).checkpoint()
-    # One row per stratum, broadcast when small enough: the largest stratum never lands in one task.
-    j = numbered.join(broadcast_if_small(sizes), ["coAno", "noPaispt"])
-    j = j.filter(F.col("_k") <= F.ceil(F.lit(fraction) * F.col("stratum_size")))
-    return j.select("line_id", "coAno", "noPaispt", "vlFob", "stratum_size")
+    lines = exports_of(spark, data_dir, "coAno", "noPaispt", "vlFob")
+    sample = stratified_sample(lines, ["coAno", "noPaispt"], "line_id", fraction, seed)
+    return sample.select("line_id", "coAno", "noPaispt", "vlFob", "stratum_size")
 
 
 def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators.graph import weighted_pagerank
+from starlayer.operators.joins import join_on
 from starlayer.operators.similarity import all_pairs_cosine
 from starlayer.operators.stats import line_fit
 from starlayer.plans.lines import export_span, exports_of, heading, unit_value
@@ -110,7 +111,7 @@ def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     series = monthly.select("heading", "noPaispt").distinct()
     # One row per series and month of the period: bounded by the calendar, not by the lines.
     grid = series.select("*", F.explode(F.sequence(lo, hi)).alias("_m"))
-    filled = grid.join(monthly, ["heading", "noPaispt", "_m"], "left").fillna(0.0, ["y"]).withColumn(
+    filled = join_on(grid, monthly, ["heading", "noPaispt", "_m"], "left").fillna(0.0, ["y"]).withColumn(
         "cal", index_month(F.col("_m"))
     )
     keys = ["heading", "noPaispt"]
@@ -123,9 +124,9 @@ def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     )
     level = deseason.filter(F.col("_m") > hi - 12).groupBy(*keys).agg(F.avg("d").alias("level"))
     profiles = prof.select(*keys, "cal", "profile").distinct()
-    ahead = level.join(fit, keys).select(*keys, "level", "trend", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    ahead = join_on(level, fit, keys).select(*keys, "level", "trend", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     ahead = ahead.withColumn("_m", hi + F.col("h")).withColumn("cal", index_month(F.col("_m")))
-    out = ahead.join(profiles, [*keys, "cal"], "left")
+    out = join_on(ahead, profiles, [*keys, "cal"], "left")
     forecast = F.greatest(F.lit(0.0), F.col("level") + F.col("trend") * (F.col("h") + 5.5)) * F.coalesce("profile", F.lit(1.0))
     return out.select(
         *keys, index_year(F.col("_m")).alias("year"), index_month(F.col("_m")).alias("month"),

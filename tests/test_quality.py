@@ -43,3 +43,28 @@ def test_member_spelling_variants(spark, request, which):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_star_roundtrip_restores_silver(spark, request, which):
     assert Q.star_roundtrip_check(spark, request.getfixturevalue(which)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stratified_sample_is_the_k_smallest_hashes(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from starlayer.plans import lines as L
+
+    data_dir = request.getfixturevalue(which)
+    got = L.stratified_sample_lines(spark, data_dir)
+    # Brute force: rank every export line of its stratum by the same seeded hash.
+    full = (
+        spark.read.parquet(os.path.join(data_dir, "trade_lines.parquet")).filter("flow = 1")
+        .select("line_id", "coAno", "noPaispt", "vlFob").distinct()
+        .withColumn("_r", F.xxhash64(F.lit(17), "line_id"))
+        .toPandas()
+    )
+    full["n"] = full.groupby(["coAno", "noPaispt"], dropna=False)["line_id"].transform("size")
+    full = full.sort_values(["_r", "line_id"])
+    full["rank"] = full.groupby(["coAno", "noPaispt"], dropna=False).cumcount() + 1
+    import math
+
+    want = full[full["rank"] <= (0.01 * full["n"]).map(math.ceil)]
+    expected = [(r.line_id, r.coAno, r.noPaispt, r.vlFob, r.n) for r in want.itertuples()]
+    assert_rows_equal([tuple(r) for r in got.collect()], expected, context=which)
