@@ -41,10 +41,10 @@ def stratified_sample(
         candidates.groupBy(*strata, "_k").agg(F.count(F.lit(1)).alias("_c"))
         .filter(F.col("_c") < F.col("_k"))
         .select(*strata)
-        .checkpoint()
     )
-    # Strata whose cut kept fewer than k rows (very unlikely) are taken whole.
-    redo = join_on(joined, broadcast_if_small(short), strata, "left_semi").filter(unit >= F.col("_cut"))
+    # Strata whose cut kept fewer than k rows (very unlikely) are taken whole. The short list is
+    # at most one row per stratum and usually empty; AQE broadcasts it from its measured size.
+    redo = join_on(joined, short, strata, "left_semi").filter(unit >= F.col("_cut"))
     pool = candidates.unionByName(redo)
     ranked = dense_keys(pool, [F.col("_r").asc(), F.col(id_col).asc()], "_rank", strata)
     return ranked.filter(F.col("_rank") <= F.col("_k")).drop("_r", "_k", "_cut", "_rank")
