@@ -141,3 +141,36 @@ def test_literal_number_text_is_kept(spark):
     assert second["is_object"] is False and second["coAno"] is None
     reasons = {r["response_id"]: r["reason"] for r in I.classify_responses(df).collect()}
     assert reasons == {1: "ok", 2: "not_json", 3: "empty_list", 4: "http_status"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_schema_drift(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    expected = {}
+    for r in _model(data_dir):
+        for e in r["items"] or []:
+            if not isinstance(e, dict):
+                continue
+            for k in e:
+                if k not in FIELDS:
+                    expected[(r["response_id"], k, "extra")] = expected.get((r["response_id"], k, "extra"), 0) + 1
+            for f in FIELDS:
+                if f not in e:
+                    expected[(r["response_id"], f, "missing")] = expected.get((r["response_id"], f, "missing"), 0) + 1
+    got = R.response_schema_drift(spark, data_dir).collect()
+    assert_rows_equal([tuple(x) for x in got], [(*k, v) for k, v in expected.items()], context=which)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_requested_month_coverage(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    model = _model(data_dir)
+    months = [r["requested_year"] * 12 + r["requested_month"] - 1 for r in model]
+    expected = []
+    for m in range(min(months), max(months) + 1):
+        rs = [r for r in model if r["requested_year"] * 12 + r["requested_month"] - 1 == m]
+        valid = [r for r in rs if r["accepted"]]
+        expected.append((m // 12, m % 12 + 1, len({r["request_id"] for r in rs}), len(rs), len(valid),
+                         bool(valid), max((r["fetched_at"] for r in valid), default=None)))
+    got = R.requested_month_coverage(spark, data_dir).collect()
+    assert_rows_equal([tuple(x) for x in got], expected, context=which)
