@@ -74,19 +74,25 @@ def _flatten_paths(prefix: str, value, out: dict) -> None:
         out[prefix] = _field_text(value) if not isinstance(value, dict) else None
 
 
-def read_body(text):
-    """Classify one body and return ``(reason, data_list)``; ``data_list`` is None unless an array."""
+RECORDS_PATH = ("data", "list")
+
+
+def read_body(text, path=RECORDS_PATH):
+    """Classify one body and return ``(reason, records)``; ``records`` is None unless ``path`` holds an array.
+
+    ``path`` is the chain of object keys leading to the record array (``data.list`` by default).
+    """
     if text is None:
         return NOT_JSON, None
     try:
-        doc = _loads(text)
+        node = _loads(text)
     except (ValueError, RecursionError):
         return NOT_JSON, None
-    data = doc.get("data") if isinstance(doc, dict) else None
-    items = data.get("list") if isinstance(data, dict) else None
-    if not isinstance(items, list):
+    for key in path:
+        node = node.get(key) if isinstance(node, dict) else None
+    if not isinstance(node, list):
         return NO_DATA_LIST, None
-    return (OK if items else EMPTY_LIST), items
+    return (OK if node else EMPTY_LIST), node
 
 
 def record_row(index: int, element) -> dict:
@@ -133,21 +139,19 @@ PARSED_TYPE = T.StructType(
 )
 
 
-@F.pandas_udf(OUTCOME_TYPE)
-def _outcome_udf(bodies: pd.Series) -> pd.DataFrame:
+def _outcome_of(bodies: pd.Series, path) -> pd.DataFrame:
     reasons, counts = [], []
     for text in bodies:
-        reason, items = read_body(text)
+        reason, items = read_body(text, path)
         reasons.append(reason)
         counts.append(None if items is None else len(items))
     return pd.DataFrame({"reason": reasons, "record_count": pd.array(counts, dtype="Int32")})
 
 
-@F.pandas_udf(PARSED_TYPE)
-def _parse_udf(bodies: pd.Series) -> pd.DataFrame:
+def _parsed_of(bodies: pd.Series, path) -> pd.DataFrame:
     reasons, counts, records = [], [], []
     for text in bodies:
-        reason, items = read_body(text)
+        reason, items = read_body(text, path)
         reasons.append(reason)
         counts.append(None if items is None else len(items))
         records.append(None if items is None else [record_row(i, e) for i, e in enumerate(items)])
@@ -156,11 +160,30 @@ def _parse_udf(bodies: pd.Series) -> pd.DataFrame:
     )
 
 
-def body_outcome(body: Column | str) -> Column:
-    """struct<reason, record_count>: how far a body gets towards a usable record list."""
-    return _outcome_udf(F.col(body) if isinstance(body, str) else body)
+_UDFS: dict = {}
+
+
+def _udf(kind: str, path: tuple[str, ...]):
+    key = (kind, path)
+    if key not in _UDFS:
+        if kind == "outcome":
+            def outcome(bodies: pd.Series) -> pd.DataFrame:
+                return _outcome_of(bodies, path)
+
+            _UDFS[key] = F.pandas_udf(outcome, OUTCOME_TYPE)
+        else:
+            def parsed(bodies: pd.Series) -> pd.DataFrame:
+                return _parsed_of(bodies, path)
+
+            _UDFS[key] = F.pandas_udf(parsed, PARSED_TYPE)
+    return _UDFS[key]
+
+
+def body_outcome(body: Column | str, path: tuple[str, ...] = RECORDS_PATH) -> Column:
+    """struct<reason, record_count>: how far a body gets towards a usable record array at ``path``."""
+    return _udf("outcome", tuple(path))(F.col(body) if isinstance(body, str) else body)
 
 
-def parse_body(body: Column | str) -> Column:
+def parse_body(body: Column | str, path: tuple[str, ...] = RECORDS_PATH) -> Column:
     """struct<reason, record_count, records>: the outcome plus every element as a flat record."""
-    return _parse_udf(F.col(body) if isinstance(body, str) else body)
+    return _udf("parsed", tuple(path))(F.col(body) if isinstance(body, str) else body)

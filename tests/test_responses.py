@@ -174,3 +174,13 @@ def test_requested_month_coverage(spark, request, which):
                          bool(valid), max((r["fetched_at"] for r in valid), default=None)))
     got = R.requested_month_coverage(spark, data_dir).collect()
     assert_rows_equal([tuple(x) for x in got], expected, context=which)
+
+
+def test_record_path_is_a_parameter(spark):
+    from starlayer.functions import json_body as J
+
+    # Made-up bodies: records under another key, and a body whose path holds an object.
+    df = spark.createDataFrame([('{"result":{"rows":[{"vlFob":7}]}}',), ('{"result":{"rows":{}}}',)], "body string")
+    got = df.select(J.parse_body("body", ("result", "rows")).alias("p")).collect()
+    assert got[0]["p"]["reason"] == "ok" and got[0]["p"]["records"][0]["vlFob"] == "7"
+    assert got[1]["p"]["reason"] == "no_data_list" and got[1]["p"]["records"] is None
