@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 INTEGER_TEXT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 # Decimal notation with an optional exponent, surrounded by white space.
 DECIMAL_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-# Decimal notation without exponent or comma: the texts whose exact value is well defined.
-PLAIN_DECIMAL_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*$"
+# Sign and digits with an optional fractional part, no exponent or comma: plain decimal text.
+PLAIN_DECIMAL_TEXT = r"^\s*([+-]?\d+(?:\.\d*)?)\s*$"
 
 
 def _as_column(c: Column | str) -> Column:
