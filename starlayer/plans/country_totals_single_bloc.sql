@@ -1,4 +1,6 @@
 -- Latest run per month, rows equal apart from the bloc counted once, totals per country and month.
+-- Sums come back as BIGINT, like the Spark columns.
+SELECT * REPLACE (CAST(n_repeats AS BIGINT) AS n_repeats) FROM (
 WITH s AS (
   SELECT TRY_CAST(regexp_extract(coAno, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1) AS INTEGER) AS ano, TRY_CAST(regexp_extract(coMes, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1) AS INTEGER) AS mes, coNcm AS cod_ncm, noNcmpt AS desc_item, noUf AS uf_origem, noPaispt AS pais,
          noVia AS via, noUrf AS urf, TRY_CAST(regexp_extract(vlFob, '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 1) AS FLOAT) AS valor_fob_us, TRY_CAST(regexp_extract(kgLiquido, '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 1) AS FLOAT) AS kgLiquido, extract_id, loaded_at
@@ -13,3 +15,4 @@ d AS (SELECT ano, mes, cod_ncm, desc_item, uf_origem, pais, via, urf, valor_fob_
 SELECT ano, mes, pais, SUM(CAST(valor_fob_us AS DOUBLE)) AS total_fob_us, SUM(CAST(kgLiquido AS DOUBLE)) AS total_kg,
        COUNT(*) AS n_deliveries, SUM(copies - 1) AS n_repeats
 FROM d GROUP BY ano, mes, pais
+)

@@ -1,4 +1,6 @@
 -- Latest run's delivered monthly value against the value of the detail lines.
+-- Sums come back as BIGINT, like the Spark columns.
+SELECT * REPLACE (CAST(lines_fob AS BIGINT) AS lines_fob) FROM (
 WITH e AS (
   SELECT TRY_CAST(regexp_extract(coAno, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1) AS INTEGER) AS ano, TRY_CAST(regexp_extract(coMes, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1) AS INTEGER) AS mes, extract_id, loaded_at, CAST(TRY_CAST(regexp_extract(vlFob, '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$', 1) AS FLOAT) AS DOUBLE) AS fob FROM export_records
 ),
@@ -12,3 +14,4 @@ SELECT COALESCE(es.ano, ls.ano) AS ano, COALESCE(es.mes, ls.mes) AS mes,
        COALESCE(es.extract_fob, 0) AS extract_fob, COALESCE(ls.lines_fob, 0) AS lines_fob,
        COALESCE(es.extract_fob, 0) - COALESCE(ls.lines_fob, 0) AS diff
 FROM es FULL OUTER JOIN ls ON es.ano = ls.ano AND es.mes = ls.mes
+)
