@@ -19,7 +19,7 @@ from starlayer.operators.stats import exact_quantiles, line_fit, quantile_column
 from starlayer.sources.tables import read_table
 
 
-def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_lines")
 
 
@@ -29,13 +29,13 @@ def export_span(spark: SparkSession, data_dir: str, column: F.Column | str) -> t
     Repeats cannot change a minimum or maximum, so the raw scan is used: no de-duplication.
     """
     value = F.col(column) if isinstance(column, str) else column
-    raw = lines_of(spark, data_dir).filter(F.col("flow") == 1).select(value.alias("_v"))
+    raw = _trade_lines(spark, data_dir).filter(F.col("flow") == 1).select(value.alias("_v"))
     return raw.agg(F.min("_v")).scalar(), raw.agg(F.max("_v")).scalar()
 
 
 def exports_of(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Export lines (flow 1), one row per line id, with ``line_id`` and the given columns."""
-    return export_lines(lines_of(spark, data_dir), list(columns))
+    return export_lines(_trade_lines(spark, data_dir), list(columns))
 
 
 def heading(col: str = "coNcm"):
@@ -73,7 +73,7 @@ def unit_value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_balance_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports, imports and their balance per partner country and year."""
-    lines = unique_lines(lines_of(spark, data_dir).filter(F.col("flow").isin(1, 2)), ["flow", "coAno", "noPaispt", "vlFob"])
+    lines = unique_lines(_trade_lines(spark, data_dir).filter(F.col("flow").isin(1, 2)), ["flow", "coAno", "noPaispt", "vlFob"])
     t = lines.groupBy("coAno", "noPaispt").agg(
         F.coalesce(F.sum(F.when(F.col("flow") == 1, F.col("vlFob"))), F.lit(0)).alias("export_fob"),
         F.coalesce(F.sum(F.when(F.col("flow") == 2, F.col("vlFob"))), F.lit(0)).alias("import_fob"),
@@ -227,7 +227,7 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each calendar month's value compares with the average month, per heading."""
     exports = exports_of(spark, data_dir, "coNcm", "coAno", "coMes", "vlFob")
     # Months of the period, from the raw scan (repeats cannot move the first or last month).
-    raw = lines_of(spark, data_dir).filter(F.col("flow") == 1).select(month_index(F.col("coAno"), F.col("coMes")).alias("_m"))
+    raw = _trade_lines(spark, data_dir).filter(F.col("flow") == 1).select(month_index(F.col("coAno"), F.col("coMes")).alias("_m"))
     span = raw.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
     # Years of the period holding each calendar month, and the period length: a dozen numbers.
     cal = span.select(F.explode(F.sequence("lo", "hi")).alias("_m")).select(index_month(F.col("_m")).alias("coMes"))
