@@ -122,4 +122,8 @@ class StatisticsServiceDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Make ``spark.read.format("statistics_service")`` available in this session."""
+    from starlayer.config import ensure_workers_import
+
+    ensure_workers_import(spark)
     spark.dataSource.register(StatisticsServiceDataSource)
