@@ -26,12 +26,6 @@ def _valid(year: Column, month: Column) -> Column:
     return month.between(1, 12) & year.between(1, 9998)
 
 
-def month_start_utc(year: Column, month: Column) -> Column:
-    """First instant (UTC) of the month; NULL when the month is outside 1-12."""
-    ok = _valid(year, month)
-    return F.when(ok, F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
-
-
 def next_month_start_utc(year: Column, month: Column) -> Column:
     """First instant (UTC) of the month after (year, month); NULL for a month outside 1-12."""
     ok = _valid(year, month)

@@ -66,16 +66,6 @@ def latest_flag(classified: DataFrame) -> DataFrame:
     return classified.withColumn("is_latest", F.col("accepted") & (F.row_number().over(w) == 1))
 
 
-def chosen_fetches(classified: DataFrame) -> DataFrame:
-    """``(request_id, response_id)`` of each request's chosen fetch, by one partial aggregation."""
-    order = F.when(F.col("accepted"), F.struct("fetched_at", "response_id"))
-    return (
-        classified.groupBy("request_id")
-        .agg(F.max_by("response_id", order).alias("response_id"))
-        .filter(F.col("response_id").isNotNull())
-    )
-
-
 def parsed_records(responses: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """One row per element of ``data.list`` of every parsable body, whatever the HTTP status."""
     parsed = spread(responses).select(*keep, J.parse_body("body").alias("_p")).filter(F.col("_p.records").isNotNull())

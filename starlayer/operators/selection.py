@@ -72,11 +72,6 @@ def export_lines(lines: DataFrame, columns: Sequence[str] | None = None, flow: i
     return unique_lines(filter_flow(lines, flow), columns)
 
 
-def sum_or_null(c: Column | str) -> Column:
-    """SUM that ignores NULLs and is NULL when every value is NULL (Spark's SUM semantics)."""
-    return F.sum(c)
-
-
 def totals(
     df: DataFrame,
     keys: Sequence[str],
