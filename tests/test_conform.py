@@ -47,6 +47,7 @@ def test_casts_do_not_depend_on_ansi_mode(spark):
 
 
 def test_silver_keeps_every_row_and_extra_columns(spark):
+    # Made-up extract rows: a clean one, a malformed one, and a repeat of the first.
     rows = [
         ("2023", "01", "02013000", "Carne", "UF A", "País", "Bloco", "MARÍTIMA", "URF 1", "10", "2", "x"),
         ("n/d", "1", None, None, None, None, None, None, None, "", None, "y"),
