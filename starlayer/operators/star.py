@@ -47,8 +47,12 @@ def members(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
 
 
 def key_members(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
-    """``(attribute, value, key)``: keys 1..N per attribute, NULL first, then UTF-8 byte order."""
-    return dense_keys(members(df, attrs), [F.col(MEMBER).asc_nulls_first()], KEY, [ATTRIBUTE])
+    """``(attribute, value, key)``: keys 1..N per attribute, NULL first, then UTF-8 byte order.
+
+    The keyed members (one row per member, small) are checkpointed: the size check, every
+    lookup and every dimension write then read the same fixed keys without recomputing them.
+    """
+    return dense_keys(members(df, attrs), [F.col(MEMBER).asc_nulls_first()], KEY, [ATTRIBUTE]).checkpoint()
 
 
 def dimension(keyed: DataFrame, attr: str) -> DataFrame:
