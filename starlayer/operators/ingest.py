@@ -99,15 +99,14 @@ def chosen_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     return parsed_records(picked)
 
 
-def extra_field_paths(records: DataFrame) -> list[str]:
-    """Distinct dotted paths of fields beyond the eleven (schema metadata, a handful of names)."""
-    keys = (
-        records.filter(F.col("extras_json").isNotNull())
-        .select(F.explode(F.map_keys(F.from_json("extras_json", "map<string,string>"))).alias("k"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r["k"] for r in keys)
+def records_summary(records: DataFrame) -> tuple[int, list[str]]:
+    """Record count and the distinct dotted paths of extra fields, from one aggregation."""
+    keys = F.map_keys(F.from_json("extras_json", "map<string,string>"))
+    row = records.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_distinct(F.flatten(F.collect_set(F.coalesce(keys, F.array().cast("array<string>"))))).alias("paths"),
+    ).first()
+    return row["n"], sorted(row["paths"] or [])
 
 
 def with_extra_columns(records: DataFrame, paths: list[str]) -> DataFrame:

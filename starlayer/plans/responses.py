@@ -28,11 +28,12 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_outcomes(spark: SparkSession, responses: DataFrame, outcomes: DataFrame, root: str) -> DataFrame:
     """Write the outcomes (small rows) and a quarantine of the rejected responses, kept whole."""
-    vpath = write_layer(outcomes, f"{root}/validation")
-    outcomes = read_layer(spark, vpath)
+    opath = write_layer(outcomes, f"{root}/validation")
+    outcomes = read_layer(spark, opath)
+    n_rejected = outcomes.filter(~F.col("accepted")).count()
     rejected = outcomes.filter(~F.col("accepted")).select("response_id", "reason")
     # One small row per rejected fetch, measured before it is broadcast: bodies are not shuffled.
-    write_layer(responses.join(broadcast_if_small(rejected), "response_id"), f"{root}/quarantine")
+    write_layer(responses.join(broadcast_if_small(rejected, n_rejected), "response_id"), f"{root}/quarantine")
     return outcomes
 
 
@@ -97,11 +98,10 @@ def land_bronze(spark: SparkSession, responses: DataFrame, root: str, run_id: st
     outcomes = write_outcomes(spark, responses, I.latest_flag(parsed.drop("records")), root)
     chosen = outcomes.filter(F.col("is_latest")).select("response_id")
     records = parsed.join(broadcast_if_small(chosen), "response_id", "left_semi").select("response_id", F.inline("records"))
-    n_rows = records.count()
+    n_rows, paths = I.records_summary(records)
     if n_rows == 0:
         remove_own_folder(spark, staging)
         raise EmptyExtractError("no records in any chosen response; bronze left as it was")
-    paths = I.extra_field_paths(records)
     bronze = write_layer(I.with_extra_columns(records, paths), f"{root}/bronze")
     remove_own_folder(spark, staging)
     shape = {"path": bronze, "n_rows": n_rows, "n_cols": 2 + len(J.RECORD_FIELDS) + len(paths)}
