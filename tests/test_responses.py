@@ -184,3 +184,26 @@ def test_record_path_is_a_parameter(spark):
     got = df.select(J.parse_body("body", ("result", "rows")).alias("p")).collect()
     assert got[0]["p"]["reason"] == "ok" and got[0]["p"]["records"][0]["vlFob"] == "7"
     assert got[1]["p"]["reason"] == "no_data_list" and got[1]["p"]["records"] is None
+
+
+def test_bronze_keeps_extra_fields_as_dotted_columns(spark, scratch):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    # Made-up response with extra fields: a string, a nested object and a list.
+    body = ('{"data":{"list":[{"coAno":"2023","vlFob":5,"fonte":"x","meta":{"lote":{"id":7},"ok":true},'
+            '"tags":[1,"a"]},{"coAno":"2023","vlFob":6}]}}')
+    df = spark.createDataFrame(
+        [(1, 10, 2023, 1, 200, "application/json", body, "{}")],
+        "response_id bigint, request_id bigint, requested_year int, requested_month int, http_status int, "
+        "content_type string, body string, request_filter string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    shape = R.land_bronze(spark, df, f"{scratch}/bronze-{uuid.uuid4().hex}")
+    bronze = spark.read.parquet(shape["path"])
+    assert {"fonte", "meta.lote.id", "meta.ok", "tags"} <= set(bronze.columns)
+    assert shape["n_rows"] == 2 and shape["n_cols"] == len(bronze.columns)
+    first = bronze.filter("record_index = 0").first().asDict()
+    assert (first["fonte"], first["meta.lote.id"], first["meta.ok"], first["tags"]) == ("x", "7", "true", '[1,"a"]')
+    second = bronze.filter("record_index = 1").first().asDict()
+    assert second["fonte"] is None and second["vlFob"] == "6"
