@@ -22,11 +22,11 @@ def _qname(p: float) -> str:
     return f"q{p}".replace(".", "_")
 
 
-def exact_quantiles(
+def exact_quantiles_by_ranking(
     df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]
 ) -> DataFrame:
     """Per group: ``n`` and, for each p, the linear interpolation at position p*(n-1) of the
-    sorted values (columns named ``q0_5`` etc.). NULL values are ignored."""
+    sorted values (columns named ``q0_5`` etc.), by ranking every value. NULL values are ignored."""
     values = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
     ranked = dense_keys(values, [F.col("_v").asc()], "_rank", group_cols)
     sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
@@ -62,6 +62,83 @@ def exact_quantiles(
     return join_on(sizes, wide, list(group_cols), "left")
 
 
+def exact_quantiles(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], accuracy: int = 10000
+) -> DataFrame:
+    """Per group: ``n`` and, for each p, the linear interpolation at position p*(n-1) of the
+    sorted values (columns named ``q0_5`` etc.). NULL values are ignored. The result is exact.
+
+    Only a narrow band of values is ranked. ``percentile_approx`` (rank error at most
+    n/accuracy) brackets each target rank by two values L <= U taken 3/accuracy below and above
+    it; one pass then keeps the values inside [L, U] and counts, per group, those below L. The
+    band is ranked with range-partitioned dense keys, and a value's rank is that count plus its
+    rank in the band. A group whose band does not hold its target ranks (never expected, but
+    checked) is ranked in full.
+    """
+    group_cols = list(group_cols)
+    k = len(probs)
+    values = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    eps = 3.0 / accuracy
+    fractions = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
+    approx = values.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", fractions, accuracy).alias("_b")
+    )
+    targets = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"), (F.lit(p) * (F.col("n") - 1)).alias("at"),
+                 F.col("_b")[i].alias("lo_v"), F.col("_b")[k + i].alias("hi_v"))
+        for i, p in enumerate(probs)
+    ]))
+    bounds = approx.select(*group_cols, "n", targets.alias("t")).select(
+        *group_cols, "n", "t.qi", "t.at", "t.lo_v", "t.hi_v",
+        (F.floor("t.at") + 1).alias("lo"), (F.ceil("t.at") + 1).alias("hi"),
+    )
+    # One pass: band values stay as rows, values below the band collapse to one count per group
+    # and fraction (partial aggregation); values above the band are dropped.
+    joined = join_on(values, bounds, group_cols).filter(F.col("_v") <= F.col("hi_v"))
+    below = (
+        joined.filter(F.col("_v") < F.col("lo_v"))
+        .groupBy(*group_cols, "qi", "n", "at", "lo", "hi")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .select(*group_cols, "qi", "n", "at", "lo", "hi", "c", F.lit(None).cast("double").alias("_v"))
+    )
+    band = joined.filter(F.col("_v") >= F.col("lo_v")).select(
+        *group_cols, "qi", "n", "at", "lo", "hi", F.lit(None).cast("long").alias("c"), F.col("_v").cast("double")
+    )
+    staged = below.unionByName(band).checkpoint()
+    summary = staged.groupBy(*group_cols, "qi", "n", "at", "lo", "hi").agg(
+        F.coalesce(F.max("c"), F.lit(0)).alias("c"), F.count("_v").alias("m")
+    )
+    ok = (F.col("lo") - F.col("c") >= 1) & (F.col("hi") <= F.col("c") + F.col("m"))
+    summary = summary.withColumn("ok", ok).checkpoint()
+    good = summary.filter("ok")
+    band_rows = join_on(staged.filter(F.col("_v").isNotNull()).drop("c"), good.select(*group_cols, "qi", "c"),
+                        [*group_cols, "qi"])
+    ranked = dense_keys(band_rows, [F.col("_v").asc()], "_r", [*group_cols, "qi"])
+    picked = ranked.withColumn("_rank", F.col("c") + F.col("_r")).filter(
+        (F.col("_rank") == F.col("lo")) | (F.col("_rank") == F.col("hi"))
+    )
+    interp = picked.groupBy(*group_cols, "qi").agg(
+        F.max(F.when(F.col("_rank") == F.col("lo"), F.col("_v"))).alias("v_lo"),
+        F.max(F.when(F.col("_rank") == F.col("hi"), F.col("_v"))).alias("v_hi"),
+        F.first("at").alias("at"), F.first("lo").alias("lo"),
+    ).select(
+        *group_cols, "qi",
+        (F.col("v_lo") + (F.col("at") - (F.col("lo") - 1)) * (F.col("v_hi") - F.col("v_lo"))).alias("qv"),
+    )
+    wide = interp.groupBy(*group_cols).agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(_qname(p)) for i, p in enumerate(probs)]
+    )
+    sizes = summary.select(*group_cols, "n").distinct()
+    banded = join_on(sizes, wide, group_cols, "left")
+    failed = summary.filter(~F.col("ok")).select(*group_cols).distinct()
+    if failed.limit(1).count() == 0:
+        return banded
+    # Groups whose band missed a target are ranked in full; the rest keep their band result.
+    redo = exact_quantiles_by_ranking(join_on(df, failed, group_cols, "left_semi"), group_cols, value_col, probs)
+    kept = join_on(banded, failed, group_cols, "left_anti")
+    return kept.unionByName(redo.select(*kept.columns))
+
+
 def quantile_column(p: float) -> str:
     return _qname(p)
 
