@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,16 +85,12 @@ def destination_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6,
         KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster"),
     ]).fit(features)
     scored = model.transform(features)
-    centers = model.stages[-1].clusterCenters()
-
-    @F.udf("double")
-    def distance(vec, cluster):
-        c = centers[cluster]
-        return float(sum((float(x) - float(y)) ** 2 for x, y in zip(vec, c)) ** 0.5)
-
+    # k centres of a few dozen numbers each: a literal the JVM indexes by cluster, no Python per row.
+    centers = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.stages[-1].clusterCenters()])
+    squares = F.zip_with(vector_to_array("features"), centers[F.col("cluster")], lambda x, y: (x - y) * (x - y))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
     return scored.select(
-        "noPaispt", F.col("cluster").cast("int").alias("cluster"), "total_fob",
-        distance("features", "cluster").alias("distance"),
+        "noPaispt", F.col("cluster").cast("int").alias("cluster"), "total_fob", distance.alias("distance"),
     )
 
 
