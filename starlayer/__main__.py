@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            summary = (inspect.getdoc(jobs[name]) or "").split("\n")[0]
+            print(f"{name}: {summary}")
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; use --list")
