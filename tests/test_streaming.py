@@ -67,3 +67,20 @@ def test_totals_stream_in_pieces(spark, odd, scratch):
     _land(lines.filter(F.col("coAno") > 2021), landing, "lines_b")
     got = ST.maintain_monthly_totals(spark, landing, "lines_*.parquet", root)
     assert_rows_equal(_rows(got), _rows(ST.streaming_monthly_totals(spark, odd)), context="totals")
+
+
+def test_silver_stream_counts_a_run_split_over_batches(spark, odd, scratch):
+    extracts = spark.read.parquet(f"{odd}/export_records.parquet")
+    biggest = extracts.groupBy("extract_id").count().orderBy(F.col("count").desc()).first()["extract_id"]
+    part = F.col("extract_id") == biggest
+    half = F.xxhash64(*extracts.columns) % 2 == 0
+    landing = f"{scratch}/landing-{uuid.uuid4().hex}"
+    root = f"{scratch}/silver-{uuid.uuid4().hex}"
+    # The largest run lands in two pieces, in two micro-batches, around the other runs.
+    _land(extracts.filter(part & half), landing, "runs_1")
+    SS.upsert_stream(spark, landing, "runs_*.parquet", root)
+    _land(extracts.filter(~part), landing, "runs_2")
+    SS.upsert_stream(spark, landing, "runs_*.parquet", root)
+    _land(extracts.filter(part & ~half), landing, "runs_3")
+    got = SS.upsert_stream(spark, landing, "runs_*.parquet", root)
+    assert_rows_equal(_rows(got), _rows(INC.silver_upsert_latest(spark, odd)), context="split run")
