@@ -2,8 +2,10 @@
 
 Exact quantiles need each value's rank inside its group. Instead of gathering a group into one
 task (``percentile`` keeps a group's values in one buffer; a window sorts a group in one task),
-the values are range-partitioned on ``(group, value)`` and numbered with :func:`dense_keys`, so
-a group holding a third of all rows is spread over many tasks. Only the rows at the interpolation
+values are range-partitioned on ``(group, value)`` and numbered with :func:`dense_keys`, so a
+group holding a third of all rows is spread over many tasks. :func:`exact_quantiles` numbers only
+the narrow band that approximate quantiles bracket around each target rank;
+:func:`exact_quantiles_by_ranking` numbers every value. Only the rows at the interpolation
 positions -- two per group and fraction -- are gathered afterwards.
 """
 
