@@ -32,7 +32,7 @@ def chebyshev_rounds(damping: float, tolerance: float) -> int:
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, rounds_per_checkpoint: int = 10
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, rounds_per_checkpoint: int = 10
 ) -> DataFrame:
     """``node, rank`` for ``edges(src, dst, w)`` read as undirected edges with weight w > 0.
 
