@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session keys a deployment can set to steer the library.
 OUTPUT_ROOT_KEY = "spark.starlayer.outputRoot"
@@ -36,6 +36,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved to the reliable checkpoint folder now, so that later steps reread it instead of recomputing it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for layers written by the ready-made jobs."""
     root = spark.conf.get(OUTPUT_ROOT_KEY, None)
