@@ -93,11 +93,13 @@ class Words:
         return out
 
 
-def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every ``length`` consecutive values; doubled widths, so the cost grows with its logarithm."""
-    if len(values) < length:
+def window_hashes(values: np.ndarray, length: int, width: int = 1) -> np.ndarray:
+    """Hash of every ``length`` consecutive units, given hashes of every ``width`` consecutive ones.
+
+    Widths are doubled, so the cost grows with the logarithm of the length.
+    """
+    if len(values) + width - 1 < length:
         return np.empty(0, np.uint64)
-    width = 1
     while 2 * width <= length:
         values = mix(values[:-width] * _ODD + values[width:])
         width *= 2
@@ -107,6 +109,13 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
+def byte_window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every ``length`` (8 or more) consecutive bytes."""
+    if len(data) < length:
+        return np.empty(0, np.uint64)
+    return window_hashes(mix(np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))), length, 8)
+
+
 def window_minima(values: np.ndarray, length: int) -> np.ndarray:
     """Smallest of every ``length`` consecutive values."""
     if len(values) < length:
