@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.llm.text_columns import let, words
+from starlayer.llm.text_columns import WHITE, let, words
 
 # Frequent function words of English, French, German and Spanish prose, in lower case.
 STOP_WORDS = (
@@ -66,35 +66,21 @@ def _repeated_words(ws: Column, n_words: Column) -> Column:
     )
 
 
-def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``_m``, a struct of word, symbol, stop-word, line and repetition counts of each whole text."""
-    rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_t"))
-    rows = rows.withColumn("_w", words(F.col("_t")))
-    n_words = F.size("_w")
-    lines = F.filter(F.split("_t", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\f\r"))) > 0)
-    counts = F.struct(
+def _counts(text: Column, ws: Column) -> Column:
+    n_words = F.size(ws)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE))) > 0)
+    return F.struct(
         n_words.cast("long").alias("n_words"),
-        F.length(F.array_join("_w", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("_t", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.size(F.filter("_w", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
-        let(lines, lambda a: F.struct(F.size(a).alias("n"), F.size(F.array_distinct(a)).alias("d"))).alias("_l"),
-        _repeated_words(F.col("_w"), n_words).cast("long").alias("n_repeat_words"),
+        F.length(F.array_join(ws, "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+        _repeated_words(ws, n_words).cast("long").alias("n_repeat_words"),
+        F.size(F.filter(ws, lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
     )
-    return rows.withColumn("_m", counts).drop("_t", "_w")
 
 
-def quality_verdicts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (), rules=RULES) -> DataFrame:
-    """Measure every text and judge it: ``base_failed`` for short or repetitive texts, ``kept`` for those that pass all.
-
-    Returns the ``keep`` columns and, per input row, the counts, ``base_failed``, ``failed_rules``
-    (names of the table's rules that the text breaks) and ``kept``. A null, empty or blank text has
-    no words, so it fails the base test. Repeated rows are judged alike; an empty table gives an
-    empty one. Other columns of the input, whatever their names, are not touched.
-    """
-    kept_as = [F.col(f"`{c}`").alias(f"_keep{i}") for i, c in enumerate(keep)]
-    rows = measure(docs.select(*kept_as, F.col(text).alias("_text")), "_text", tuple(f"_keep{i}" for i in range(len(keep))))
-    m = {c: F.col("_m")[c] for c in ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_repeat_words")}
-    m |= {"n_lines": F.col("_m._l.n").cast("long"), "n_dup_lines": (F.col("_m._l.n") - F.col("_m._l.d")).cast("long")}
+def _judged(m: Column, rules) -> Column:
     broken = []
     for r in rules:
         ok = F.lit(True)
@@ -104,27 +90,43 @@ def quality_verdicts(docs: DataFrame, text: str = "text", keep: tuple[str, ...]
             ok = ok & (m[r.part] <= r.high * m[r.whole])
         broken.append(F.when(~ok, F.lit(r.name)))
     base = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
-    return rows.select(
-        *[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)],
-        *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        *[m[c].alias(c) for c in ("n_stop_words", "n_lines")],
-        base.alias("base_failed"),
-        F.array_compact(F.array(*broken)).alias("failed_rules"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    return F.struct(
+        m.alias("counts"), base.alias("base_failed"), F.array_compact(F.array(*broken)).alias("failed_rules")
+    )
+
+
+def verdict(text: Column, rules=RULES) -> Column:
+    """One expression for a text's ``counts``, ``base_failed`` and ``failed_rules``.
+
+    Words and counts are bound once inside it, so it may stand in a filter as well as in a projection.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return let(words(text), lambda ws: let(_counts(text, ws), lambda m: _judged(m, rules)))
+
+
+def quality_verdicts(docs: DataFrame, doc: str = "doc_id", text: str = "text", rules=RULES) -> DataFrame:
+    """Measure every text and judge it: ``base_failed`` for short or repetitive texts, ``kept`` for those that pass all.
+
+    Returns per input row the id, the counts, ``base_failed``, ``failed_rules`` (names of the table's
+    rules that the text breaks) and ``kept``. A null, empty or blank text has no words, so it fails the
+    base test. Repeated rows are judged alike; an empty table gives an empty one.
+    """
+    v = F.col("_v")
+    return docs.select(F.col(doc), verdict(F.col(text), rules).alias("_v")).select(
+        doc, "_v.counts.*", "_v.base_failed", "_v.failed_rules", (~v["base_failed"] & (F.size(v["failed_rules"]) == 0)).alias("kept")
+    )
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
     """The rows whose text passes the base test and every rule, unchanged."""
-    names = docs.columns
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
-    judged = quality_verdicts(whole.select("_row", F.col(f"_row.`{text}`").alias("_text")), "_text", ("_row",), rules)
-    return judged.where("kept").select(*[F.col(f"_row.`{c}`").alias(c) for c in names])
+    passed = let(verdict(F.col(text), rules), lambda v: ~v["base_failed"] & (F.size(v["failed_rules"]) == 0))
+    return docs.where(passed)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return quality_verdicts(docs, keep=("doc_id",)).select(
+    return quality_verdicts(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "failed_rules",
     )

@@ -17,7 +17,7 @@ def counts(text):
 
 def test_counts_equal_a_plain_loop(spark):
     rows = documents()
-    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, DOCUMENTS), keep=("doc_id",)).collect()
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, DOCUMENTS)).collect()
     assert {r["doc_id"]: tuple(r[1:6]) + (r["base_failed"],) for r in got} == {r[0]: counts(r[1]) for r in rows}
     assert not any(r["kept"] and r["base_failed"] for r in got)
 
