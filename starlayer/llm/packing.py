@@ -13,7 +13,6 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from starlayer.operators.keys import dense_keys
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 # Latin letters, then marks that the tokenizer keeps together; no apostrophe, no special token.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([-.,;:!?#$%&*|()\"/=+@\[\]{}~^]*)")
@@ -51,21 +50,20 @@ class WordIds:
         )
         self.last = {i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")}
         self.known: dict[int, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.ids: list[list[int]] = []
+        self.parts: dict[str, bytes] = {}  # little-endian unsigned 32-bit ids, a fifth of a list's memory
+        self.ids: list[bytes] = []
 
     def _encode_letters(self, parts: list[str]) -> None:
         joined = [" ".join(parts[i : i + _JOINED]) for i in range(0, len(parts), _JOINED)]
         todo = iter(parts)
         for code in self.letters.encode_batch_fast(joined, add_special_tokens=False):
-            own: list[int] = []
-            for i in code.ids:
-                own.append(i)
+            start, data = 0, np.array(code.ids, "<u4").tobytes()
+            for end, i in enumerate(code.ids, 1):
                 if i in self.last:
-                    self.parts[next(todo)] = own
-                    own = []
+                    self.parts[next(todo)] = data[4 * start : 4 * end]
+                    start = end
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
+    def _encode(self, words: list[str]) -> list[bytes]:
         """Encode the parts not seen before in one batch, then put the words together."""
         split = [(m[1].lower(), m[2]) if (m := _PLAIN.fullmatch(w)) else (w, "") for w in words]
         new = {a for a, b in split if a not in self.parts}
@@ -73,7 +71,7 @@ class WordIds:
         self._encode_letters(plain)
         others = list(new.difference(plain) | {b for _, b in split if b and b not in self.parts})
         for part, code in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
-            self.parts[part] = code.ids
+            self.parts[part] = np.array(code.ids, "<u4").tobytes()
         return [self.parts[a] + self.parts[b] if b else self.parts[a] for a, b in split]
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +89,8 @@ class WordIds:
             slots[i] = self.known[int(hashes[i])] = len(self.ids)
             self.ids.append(ids)
         codes = [self.ids[s] for s in slots]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        flat = np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        flat = np.frombuffer(b"".join(codes), "<u4")
         size = sizes[at]
         ends = np.concatenate([[0], np.cumsum(size)])
         shift = np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], size)
