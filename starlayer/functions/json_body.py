@@ -11,6 +11,7 @@ helper only turns one body into its records.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,6 +31,9 @@ EMPTY_LIST = "empty_list"
 OK = "ok"
 
 
+_HALF_PAIRS = re.compile("[\ud800-\udfff]")
+
+
 class _NumberText(str):
     """A JSON number kept as the exact text written in the document."""
 
@@ -43,26 +47,28 @@ def _loads(text: str):
 
 
 def _compact(value) -> str:
-    """Compact JSON text of a parsed value, numbers written as they were delivered."""
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, _NumberText):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()) + "}"
-    return "[" + ",".join(_compact(v) for v in value) + "]"
+    """Compact JSON text of a parsed value, numbers written as they were delivered, at any depth of nesting."""
+    out, todo = [], [value]
+    while todo:
+        v = todo.pop()
+        if isinstance(v, _NumberText):
+            out.append(str(v))
+        elif v is None or isinstance(v, (bool, str)):
+            out.append(json.dumps(v, ensure_ascii=False))
+        else:
+            parts = [_NumberText("{" if isinstance(v, dict) else "[")]
+            for i, item in enumerate(v.items() if isinstance(v, dict) else v):
+                parts += [_NumberText(",")] * (i > 0)
+                parts += [item[0], _NumberText(":"), item[1]] if isinstance(v, dict) else [item]
+            todo += reversed([*parts, _NumberText("}" if isinstance(v, dict) else "]")])
+    return "".join(out)
 
 
 def _field_text(value):
     if value is None:
         return None
-    if isinstance(value, str):
-        return str(value)
-    return _compact(value)
+    # Half of an escaped surrogate pair is no character and cannot be stored.
+    return _HALF_PAIRS.sub("\ufffd", str(value) if isinstance(value, str) else _compact(value))
 
 
 def _flatten_paths(prefix: str, value, out: dict) -> None:

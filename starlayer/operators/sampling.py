@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.config import checkpointed
 from starlayer.operators.joins import broadcast_if_small, join_on
 from starlayer.operators.keys import dense_keys
 
@@ -32,16 +33,15 @@ def stratified_sample(
     k = F.ceil(F.lit(fraction) * F.col(size_col))
     # Threshold on the hash scaled to [0, 1): expected candidates k plus a wide safety margin.
     cut = F.least(F.lit(1.0), (k + F.lit(6.0) * F.sqrt(k) + F.lit(10.0)) / F.col(size_col))
-    plan = sizes.select(*strata, size_col, k.alias("_k"), cut.alias("_cut")).checkpoint()
+    plan = checkpointed(sizes.select(*strata, size_col, k.alias("_k"), cut.alias("_cut")))
+    sizes_k = plan.select(*strata, "_k")
     plan = broadcast_if_small(plan)
     unit = (F.col("_r").cast("double") + F.lit(_TWO_63)) / F.lit(2 * _TWO_63)
     joined = join_on(hashed, plan, strata)
     candidates = joined.filter(unit < F.col("_cut"))
-    short = (
-        candidates.groupBy(*strata, "_k").agg(F.count(F.lit(1)).alias("_c"))
-        .filter(F.col("_c") < F.col("_k"))
-        .select(*strata)
-    )
+    found = candidates.groupBy(*strata).agg(F.count(F.lit(1)).alias("_c"))
+    # A stratum without any candidate has no row in `found`.
+    short = join_on(sizes_k, found, strata, "left").filter(F.coalesce("_c", F.lit(0)) < F.col("_k")).select(*strata)
     # Strata whose cut kept fewer than k rows (very unlikely) are taken whole. The short list is
     # at most one row per stratum and usually empty; AQE broadcasts it from its measured size.
     redo = join_on(joined, short, strata, "left_semi").filter(unit >= F.col("_cut"))

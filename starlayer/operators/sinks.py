@@ -99,12 +99,19 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 def set_current(spark: SparkSession, root: str, version: str) -> str:
     """Make the already written ``<root>/<version>`` the version readers follow."""
-    hpath, fs = _fs(spark, f"{root.rstrip('/')}/_CURRENT")
-    out = fs.create(hpath, True)
+    new, fs = _fs(spark, f"{root.rstrip('/')}/_CURRENT_{version}")
+    out = fs.create(new, True)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
+    # One rename, so that a stop at any moment leaves either the old version current or the new one.
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    replace = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    current, _ = _fs(spark, f"{root.rstrip('/')}/_CURRENT")
+    hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(new, current, replace)
     return f"{root.rstrip('/')}/{version}"
 
 

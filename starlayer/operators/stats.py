@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.config import checkpointed
 from starlayer.operators.joins import join_on
 from starlayer.operators.keys import dense_keys
 
@@ -106,12 +107,12 @@ def exact_quantiles(
     band = joined.filter(F.col("_v") >= F.col("lo_v")).select(
         *group_cols, "qi", "n", "at", "lo", "hi", F.lit(None).cast("long").alias("c"), F.col("_v").cast("double")
     )
-    staged = below.unionByName(band).checkpoint()
+    staged = checkpointed(below.unionByName(band))
     summary = staged.groupBy(*group_cols, "qi", "n", "at", "lo", "hi").agg(
         F.coalesce(F.max("c"), F.lit(0)).alias("c"), F.count("_v").alias("m")
     )
     ok = (F.col("lo") - F.col("c") >= 1) & (F.col("hi") <= F.col("c") + F.col("m"))
-    summary = summary.withColumn("ok", ok).checkpoint()
+    summary = checkpointed(summary.withColumn("ok", ok))
     good = summary.filter("ok")
     band_rows = join_on(staged.filter(F.col("_v").isNotNull()).drop("c"), good.select(*group_cols, "qi", "c"),
                         [*group_cols, "qi"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.config import job_root
+from starlayer.config import checkpointed, job_root
 from starlayer.functions.calendar import next_month_start_utc, whole_days_between
 from starlayer.functions.casts import lenient_float, lenient_int, plain_decimal_text
 from starlayer.functions.text import normal_form_col
@@ -353,7 +353,7 @@ def country_totals_single_bloc(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier ones); inside that run, rows equal in everything but the bloc are one delivery.
     """
     silver = silver_from_extracts(_extracts(spark, data_dir))
-    winners = month_winners(silver).checkpoint()
+    winners = checkpointed(month_winners(silver))
     latest = rows_of_winners(silver, broadcast_if_small(winners))
     delivery = ["ano", "mes", "cod_ncm", "desc_item", "uf_origem", "pais", "via", "urf", "valor_fob_us", "kgLiquido"]
     per_delivery = latest.groupBy(*delivery).agg(F.count(F.lit(1)).alias("_copies"))

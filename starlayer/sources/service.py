@@ -22,6 +22,7 @@ Certificates are verified and every attempt has a timeout.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
 import time
@@ -84,12 +85,14 @@ class StatisticsServiceReader(DataSourceReader):
             except urllib.error.HTTPError as e:
                 status, ctype = e.code, e.headers.get("Content-Type") if e.headers else None
                 body = e.read().decode("utf-8", errors="replace")
-            except (urllib.error.URLError, TimeoutError, OSError) as e:
+            except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError) as e:
+                status = ctype = body = None  # a reply that broke off is no reply
                 error = str(e)
             yield (p.year, p.month, attempt, dt.datetime.now(dt.timezone.utc), status, ctype, body, p.request, error)
             if status is not None and status != 429 and status < 500:
                 return
-            time.sleep(min(30.0, 2.0 ** attempt))
+            if attempt < attempts:
+                time.sleep(min(30.0, 2.0 ** attempt))
 
     def _replay(self, p: MonthPartition):
         import pyarrow.parquet as pq
@@ -99,7 +102,7 @@ class StatisticsServiceReader(DataSourceReader):
             base = urllib.parse.urlparse(base).path
         folder = os.path.join(base, f"requested_year={p.year}", f"requested_month={p.month}")
         if not os.path.isdir(folder):
-            return
+            raise FileNotFoundError(f"no saved responses for {p.year}-{p.month:02d} in {folder}")
         table = pq.read_table(folder).to_pandas().sort_values(["fetched_at", "response_id"])
         for attempt, row in enumerate(table.itertuples(index=False), start=1):
             status = None if row.http_status != row.http_status or row.http_status is None else int(row.http_status)

@@ -1,10 +1,9 @@
 """Running monthly export totals per destination from detail lines as they are registered.
 
-A line counts once per ``line_id`` (repeats are exact copies, so they share ``registered_at`` and
-are deduplicated in the state store within a watermark covering the lateness bound and arrival disorder) and only when it is registered at most
-90 days after the first instant of the month following its shipment month; later lines are
-excluded by that rule, not by arrival order. Totals live in the aggregation state (one row per
-month and destination) and the sink rewrites the table with the complete result each batch.
+A line counts once however often it is delivered (repeats are exact copies), and only when it is
+registered at most 90 days after the first instant of the month following its shipment month. That
+rule alone leaves lines out: arrival order does not matter, because each batch lands its lines by
+month and totals the months it touches from all lines landed so far.
 """
 
 from __future__ import annotations
@@ -14,39 +13,52 @@ from pyspark.sql import functions as F
 
 from starlayer.config import state_root
 from starlayer.functions.calendar import next_month_start_utc
-from starlayer.operators.sinks import write_layer
-from starlayer.sources.tables import read_layer
+from starlayer.operators.sinks import exists, overwrite_partitions
 from starlayer.streaming.common import landed_files, run_until_caught_up
 
 LATENESS_DAYS = 90
 
 
 def on_time(lateness_days: int = LATENESS_DAYS) -> F.Column:
-    deadline = next_month_start_utc(F.col("coAno"), F.col("coMes")) + F.expr(f"INTERVAL {lateness_days} DAYS")
-    return F.col("registered_at") <= deadline
+    """Registered within the bound, counted in days of 24 hours from the first instant (UTC) after the month."""
+    end = F.unix_micros(next_month_start_utc(F.col("coAno"), F.col("coMes")))
+    return F.unix_micros("registered_at") <= end + lateness_days * 86_400_000_000
 
 
-def monthly_totals_stream(lines: DataFrame, disorder_days: int = 60) -> DataFrame:
-    """Streaming aggregate of on-time export lines per (coAno, coMes, noPaispt).
-
-    Copies of a line share its ``registered_at``, so the de-duplication state only spans the
-    lateness bound plus ``disorder_days`` of arrival disorder (files delivered out of registration
-    order); a line older than that when it arrives would be dropped by the watermark.
-    """
-    dedupe_horizon = f"{LATENESS_DAYS + disorder_days} days"
-    exports = lines.filter((F.col("flow") == 1) & on_time())
-    unique = exports.withWatermark("registered_at", dedupe_horizon).dropDuplicatesWithinWatermark(["line_id"])
-    return unique.groupBy("coAno", "coMes", "noPaispt").agg(
+def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Totals of distinct lines per month and destination; repeated deliveries are exact copies."""
+    return lines.distinct().groupBy("coAno", "coMes", "noPaispt").agg(
         F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg"), F.count(F.lit(1)).alias("n_lines")
     )
 
 
 def maintain_monthly_totals(spark: SparkSession, source_dir: str, pattern: str, root: str) -> DataFrame:
-    stream = monthly_totals_stream(landed_files(spark, source_dir, pattern))
-    out = f"{root}/totals"
-    writer = stream.writeStream.outputMode("complete").foreachBatch(lambda df, bid: write_layer(df, out))
-    run_until_caught_up(writer, f"{root}/_checkpoint")
-    return read_layer(spark, out)
+    """Land each batch's on-time export lines by month, then total the months it touches anew.
+
+    No line is lost to the order in which files arrive, and a batch that runs twice replaces what it
+    landed. A batch reads only the months that it has lines for.
+    """
+    landed, out = f"{root}/landed", f"{root}/totals"
+    columns = ["line_id", "coAno", "coMes", "noPaispt", "vlFob", "kgLiquido"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        path = f"{landed}/batch={batch_id}"
+        exports = batch.filter((F.col("flow") == 1) & on_time()).select(*columns)
+        exports.write.mode("overwrite").partitionBy("coAno", "coMes").parquet(path)
+        months = session.read.schema(exports.schema).parquet(path).select("coAno", "coMes").distinct().collect()
+        if months:
+            touched = F.lit(False)
+            for m in months:
+                touched = touched | ((F.col("coAno") == m["coAno"]) & (F.col("coMes") == m["coMes"]))
+            lines = session.read.schema(exports.schema).parquet(landed).filter(touched).select(*columns)
+            overwrite_partitions(monthly_totals(lines), out, ["coAno", "coMes"])
+
+    run_until_caught_up(landed_files(spark, source_dir, pattern).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+    schema = "coAno int, coMes int, noPaispt string, total_fob long, total_kg long, n_lines long"
+    if not exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out).select("coAno", "coMes", "noPaispt", "total_fob", "total_kg", "n_lines")
 
 
 def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

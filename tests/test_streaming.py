@@ -84,3 +84,24 @@ def test_silver_stream_counts_a_run_split_over_batches(spark, odd, scratch):
     _land(extracts.filter(part & ~half), landing, "runs_3")
     got = SS.upsert_stream(spark, landing, "runs_*.parquet", root)
     assert_rows_equal(_rows(got), _rows(INC.silver_upsert_latest(spark, odd)), context="split run")
+
+
+def test_totals_lose_no_line_to_arrival_order_or_restarts(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/trade_lines.parquet")
+    expected = _rows(ST.monthly_totals(lines.filter((F.col("flow") == 1) & ST.on_time()).select("line_id", "coAno", "coMes", "noPaispt", "vlFob", "kgLiquido")))
+    landing, root = f"{scratch}/landing-{uuid.uuid4().hex}", f"{scratch}/totals-{uuid.uuid4().hex}"
+    _land(lines.filter("coAno >= 2022"), landing, "lines_newer")
+    ST.maintain_monthly_totals(spark, landing, "lines_*.parquet", root)
+    _land(lines.filter("coAno < 2022").union(lines.filter("coAno >= 2022").limit(50)), landing, "lines_older")
+    for _ in range(2):
+        assert_rows_equal(_rows(ST.maintain_monthly_totals(spark, landing, "lines_*.parquet", root)), expected, context="totals")
+
+
+def test_lateness_bound_does_not_depend_on_the_session_zone(spark):
+    line = spark.sql("select 2024 coAno, 1 coMes, timestamp_micros(unix_micros(timestamp'2024-02-01 00:00:00Z') + 90 * 86400000000L) registered_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Lisbon")
+        assert line.filter(ST.on_time()).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
