@@ -2,148 +2,65 @@
 
 Exact quantiles need each value's rank inside its group. Instead of gathering a group into one
 task (``percentile`` keeps a group's values in one buffer; a window sorts a group in one task),
-values are range-partitioned on ``(group, value)`` and numbered with :func:`dense_keys`, so a
-group holding a third of all rows is spread over many tasks. :func:`exact_quantiles` numbers only
-the narrow band that approximate quantiles bracket around each target rank;
-:func:`exact_quantiles_by_ranking` numbers every value. Only the rows at the interpolation
-positions -- two per group and fraction -- are gathered afterwards.
+equal values are counted first, and the counted values are range-partitioned on ``(group, value)``.
+The totals of the partitions tell which of them hold the wanted ranks, and only those are sorted.
+A group holding a third of all rows is spread over many tasks, and so is a value repeated that often.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlayer.config import checkpointed
-from starlayer.operators.joins import join_on
-from starlayer.operators.keys import dense_keys
+from starlayer.operators.joins import broadcast_if_small, join_on
 
 
-def _qname(p: float) -> str:
-    return f"q{p}".replace(".", "_")
+def counted_values(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Distinct non-null values ``_v`` of each group with their count ``_c``, range-partitioned in order."""
+    values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counted = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return checkpointed(counted.repartitionByRange(*group_cols, "_v"))
 
 
-def exact_quantiles_by_ranking(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
     """Per group: ``n`` and, for each p, the linear interpolation at position p*(n-1) of the
-    sorted values (columns named ``q0_5`` etc.), by ranking every value. NULL values are ignored."""
-    values = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = dense_keys(values, [F.col("_v").asc()], "_rank", group_cols)
-    sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    # Positions are 1-based ranks bracketing p*(n-1); one small row per group and fraction.
-    pos = sizes.select(
-        *group_cols,
-        "n",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(i).alias("qi"), (F.lit(p) * (F.col("n") - 1)).alias("at"))
-                for i, p in enumerate(probs)
-            ])
-        ).alias("q"),
-    ).select(
-        *group_cols, "n", "q.qi", "q.at",
-        (F.floor("q.at") + 1).alias("lo"), (F.ceil("q.at") + 1).alias("hi"),
-    )
-    wanted = pos.select(*group_cols, "qi", "at", "lo", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_rank"))
-    picked = join_on(ranked, wanted, [*group_cols, "_rank"])
-    interp = picked.groupBy(*group_cols, "qi").agg(
-        F.max(F.when(F.col("_rank") == F.col("lo"), F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("_rank") != F.col("lo"), F.col("_v"))).alias("v_hi"),
-        F.first("at").alias("at"),
-        F.first("lo").alias("lo"),
-    ).select(
-        *group_cols,
-        "qi",
-        (F.col("v_lo") + (F.col("at") - (F.col("lo") - 1)) * (F.coalesce("v_hi", "v_lo") - F.col("v_lo"))).alias("qv"),
-    )
-    wide = interp.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(_qname(p)) for i, p in enumerate(probs)]
-    )
-    return join_on(sizes, wide, list(group_cols), "left")
+    sorted values (columns named ``q0_5`` etc.). NULL values are ignored."""
+    group_cols = list(group_cols)
+    counted = counted_values(df, group_cols, value_col).withColumn("_part", F.spark_partition_id())
+    parts = counted.groupBy(*group_cols, "_part").agg(F.sum("_c").alias("_m"))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = parts.withColumn("n", F.sum("_m").over(group)).withColumn("_before", F.coalesce(F.sum("_m").over(earlier), F.lit(0)))
 
+    def position(p: float, n: Column) -> Column:
+        return F.lit(p) * (n - 1)
 
-def exact_quantiles(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], accuracy: int = 10000
-) -> DataFrame:
-    """Per group: ``n`` and, for each p, the linear interpolation at position p*(n-1) of the
-    sorted values (columns named ``q0_5`` etc.). NULL values are ignored. The result is exact.
-
-    Only a narrow band of values is ranked. ``percentile_approx`` (rank error at most
-    n/accuracy) brackets each target rank by two values L <= U taken 3/accuracy below and above
-    it; one pass then keeps the values inside [L, U] and counts, per group, those below L. The
-    band is ranked with range-partitioned dense keys, and a value's rank is that count plus its
-    rank in the band. A group whose band does not hold its target ranks (never expected, but
-    checked) is ranked in full.
-    """
-    group_cols = list(group_cols)
-    k = len(probs)
-    values = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    eps = 3.0 / accuracy
-    fractions = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    approx = values.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", fractions, accuracy).alias("_b")
-    )
-    targets = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), (F.lit(p) * (F.col("n") - 1)).alias("at"),
-                 F.col("_b")[i].alias("lo_v"), F.col("_b")[k + i].alias("hi_v"))
+    ranks = F.array(*[
+        F.struct(F.lit(i).alias("q"), F.lit(upper).alias("upper"), (edge(position(p, F.col("n"))) + 1 - F.col("_before")).alias("rank"))
         for i, p in enumerate(probs)
-    ]))
-    bounds = approx.select(*group_cols, "n", targets.alias("t")).select(
-        *group_cols, "n", "t.qi", "t.at", "t.lo_v", "t.hi_v",
-        (F.floor("t.at") + 1).alias("lo"), (F.ceil("t.at") + 1).alias("hi"),
-    )
-    # One pass: band values stay as rows, values below the band collapse to one count per group
-    # and fraction (partial aggregation); values above the band are dropped.
-    joined = join_on(values, bounds, group_cols).filter(F.col("_v") <= F.col("hi_v"))
-    below = (
-        joined.filter(F.col("_v") < F.col("lo_v"))
-        .groupBy(*group_cols, "qi", "n", "at", "lo", "hi")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .select(*group_cols, "qi", "n", "at", "lo", "hi", "c", F.lit(None).cast("double").alias("_v"))
-    )
-    band = joined.filter(F.col("_v") >= F.col("lo_v")).select(
-        *group_cols, "qi", "n", "at", "lo", "hi", F.lit(None).cast("long").alias("c"), F.col("_v").cast("double")
-    )
-    staged = checkpointed(below.unionByName(band))
-    summary = staged.groupBy(*group_cols, "qi", "n", "at", "lo", "hi").agg(
-        F.coalesce(F.max("c"), F.lit(0)).alias("c"), F.count("_v").alias("m")
-    )
-    ok = (F.col("lo") - F.col("c") >= 1) & (F.col("hi") <= F.col("c") + F.col("m"))
-    summary = checkpointed(summary.withColumn("ok", ok))
-    good = summary.filter("ok")
-    band_rows = join_on(staged.filter(F.col("_v").isNotNull()).drop("c"), good.select(*group_cols, "qi", "c"),
-                        [*group_cols, "qi"])
-    ranked = dense_keys(band_rows, [F.col("_v").asc()], "_r", [*group_cols, "qi"])
-    picked = ranked.withColumn("_rank", F.col("c") + F.col("_r")).filter(
-        (F.col("_rank") == F.col("lo")) | (F.col("_rank") == F.col("hi"))
-    )
-    interp = picked.groupBy(*group_cols, "qi").agg(
-        F.max(F.when(F.col("_rank") == F.col("lo"), F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("_rank") == F.col("hi"), F.col("_v"))).alias("v_hi"),
-        F.first("at").alias("at"), F.first("lo").alias("lo"),
-    ).select(
-        *group_cols, "qi",
-        (F.col("v_lo") + (F.col("at") - (F.col("lo") - 1)) * (F.col("v_hi") - F.col("v_lo"))).alias("qv"),
-    )
-    wide = interp.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(_qname(p)) for i, p in enumerate(probs)]
-    )
-    sizes = summary.select(*group_cols, "n").distinct()
-    banded = join_on(sizes, wide, group_cols, "left")
-    failed = summary.filter(~F.col("ok")).select(*group_cols).distinct()
-    if failed.limit(1).count() == 0:
-        return banded
-    # Groups whose band missed a target are ranked in full; the rest keep their band result.
-    redo = exact_quantiles_by_ranking(join_on(df, failed, group_cols, "left_semi"), group_cols, value_col, probs)
-    kept = join_on(banded, failed, group_cols, "left_anti")
-    return kept.unionByName(redo.select(*kept.columns))
+        for upper, edge in ((False, F.floor), (True, F.ceil))
+    ])
+    here = F.filter(ranks, lambda r: (r["rank"] >= 1) & (r["rank"] <= F.col("_m")))
+    wanted = checkpointed(placed.select(*group_cols, "_part", "n", here.alias("_ranks")).filter(F.size("_ranks") > 0))
+
+    rows = join_on(counted, broadcast_if_small(wanted), [*group_cols, "_part"])
+    rows = rows.withColumn("_upto", F.sum("_c").over(Window.partitionBy(*group_cols, "_part").orderBy("_v")))
+    held = F.filter("_ranks", lambda r: (r["rank"] > F.col("_upto") - F.col("_c")) & (r["rank"] <= F.col("_upto")))
+    hits = rows.select(*group_cols, "n", "_v", F.explode(held).alias("_r"))
+
+    def quantile(i: int, p: float) -> Column:
+        lower, upper = (F.max(F.when((F.col("_r.q") == i) & (F.col("_r.upper") == u), F.col("_v"))) for u in (False, True))
+        at = position(p, F.max("n"))
+        return (lower + (at - F.floor(at)) * (upper - lower)).alias(quantile_column(p))
+
+    return hits.groupBy(*group_cols).agg(F.max("n").alias("n"), *[quantile(i, p) for i, p in enumerate(probs)])
 
 
 def quantile_column(p: float) -> str:
-    return _qname(p)
+    return f"q{p}".replace(".", "_")
 
 
 def line_fit(df: DataFrame, group_cols: Sequence[str], x: str, y: str) -> DataFrame:

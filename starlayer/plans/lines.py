@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlayer.config import checkpointed
 from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators.joins import broadcast_if_small, join_on
 from starlayer.operators.sampling import stratified_sample
@@ -343,9 +344,9 @@ def outlier_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     uv = exports_of(spark, data_dir, "coNcm", "coAno", "vlFob", "kgLiquido").filter(F.col("kgLiquido") > 0).select(
         "line_id", "coNcm", "coAno", unit_value().alias("unit_value")
     )
-    q = exact_quantiles(uv, ["coNcm", "coAno"], "unit_value", [0.25, 0.75]).select(
+    q = checkpointed(exact_quantiles(uv, ["coNcm", "coAno"], "unit_value", [0.25, 0.75]).select(
         "coNcm", "coAno", F.col(quantile_column(0.25)).alias("q1"), F.col(quantile_column(0.75)).alias("q3")
-    ).checkpoint()
+    ))
     # One row per (code, year): broadcast when its measured size allows, so a product-year holding
     # a large share of the lines is never funnelled into one join task.
     j = join_on(uv, broadcast_if_small(q), ["coNcm", "coAno"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from starlayer.operators.stats import exact_quantiles, exact_quantiles_by_ranking, line_fit, quantile_column
+from starlayer.operators.stats import counted_values, exact_quantiles, line_fit, quantile_column
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -33,11 +33,11 @@ def _expected(rows):
     return out
 
 
-@pytest.mark.parametrize("accuracy", [10, 1000, 10000])
-def test_band_quantiles_are_exact(spark, accuracy):
-    rows = _rows(accuracy)
+@pytest.mark.parametrize("seed", [10, 1000, 10000])
+def test_quantiles_are_exact(spark, seed):
+    rows = _rows(seed)
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = exact_quantiles(df, ["g"], "v", PROBS, accuracy=accuracy).collect()
+    got = exact_quantiles(df, ["g"], "v", PROBS).collect()
     want = _expected(rows)
     assert len(got) == len(want)
     for r in got:
@@ -47,14 +47,12 @@ def test_band_quantiles_are_exact(spark, accuracy):
             assert r[quantile_column(p)] == pytest.approx(q, rel=1e-12, abs=1e-12), (r["g"], p)
 
 
-def test_full_ranking_quantiles_are_exact(spark):
-    rows = _rows(1)
-    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
-    got = {r["g"]: r for r in exact_quantiles_by_ranking(df, ["g"], "v", PROBS).collect()}
-    for g, (n, qs) in _expected(rows).items():
-        assert got[g]["n"] == n
-        for p, q in zip(PROBS, qs):
-            assert got[g][quantile_column(p)] == pytest.approx(q, rel=1e-12, abs=1e-12)
+def test_a_price_shared_by_most_rows_is_ranked_as_one(spark):
+    rows = [("hot", 5.0)] * 8000 + [("hot", float(v)) for v in range(10, 2010)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    assert counted_values(df, ["g"], "v").count() == 2001
+    got = exact_quantiles(df, ["g"], "v", PROBS).first()
+    assert [got[quantile_column(p)] for p in PROBS] == pytest.approx(_expected(rows)["hot"][1], rel=1e-12)
 
 
 def test_line_fit_matches_numpy(spark):
