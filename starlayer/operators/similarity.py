@@ -28,17 +28,22 @@ def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
     dots = a @ b.T
     shared = (a > 0).astype(np.int64) @ (b > 0).astype(np.int64).T
     norms = np.sqrt((a * a).sum(axis=1))[:, None] * np.sqrt((b * b).sum(axis=1))[None, :]
-    rows = []
-    names_a, names_b = list(left.index), list(right.index)
-    for i, x in enumerate(names_a):
-        for j, y in enumerate(names_b):
-            if lo == hi and j <= i:
-                continue
-            if norms[i, j] == 0:
-                continue
-            first, second = (x, y) if x.encode("utf-8") < y.encode("utf-8") else (y, x)
-            rows.append((first, second, min(1.0, dots[i, j] / norms[i, j]), int(shared[i, j])))
-    return pd.DataFrame(rows, columns=["item_a", "item_b", "cosine", "n_shared"])
+    met = norms > 0
+    if lo == hi:
+        met = np.triu(met, 1)
+    i, j = np.nonzero(met)
+    x, y = left.index.to_numpy(dtype=object)[i], right.index.to_numpy(dtype=object)[j]
+    ordered = (x < y).astype(bool)  # code-point order is UTF-8 byte order
+    return pd.DataFrame({
+        "item_a": np.where(ordered, x, y), "item_b": np.where(ordered, y, x),
+        "cosine": np.minimum(1.0, dots[i, j] / norms[i, j]), "n_shared": shared[i, j],
+    })
+
+
+def block_count(n_items: int, block_size: int, tasks: int) -> int:
+    """Blocks of at most about ``block_size`` items, and enough of them for a pair of blocks per task."""
+    for_tasks = math.ceil((math.sqrt(8 * tasks + 1) - 1) / 2)
+    return max(1, math.ceil(n_items / block_size), min(n_items, for_tasks))
 
 
 def all_pairs_cosine(vectors: DataFrame, block_size: int = 256) -> DataFrame:
@@ -49,8 +54,7 @@ def all_pairs_cosine(vectors: DataFrame, block_size: int = 256) -> DataFrame:
     """
     nonzero = vectors.groupBy("item").agg(F.sum(F.col("v") * F.col("v")).alias("_ss")).filter(F.col("_ss") > 0)
     kept = vectors.join(nonzero.select("item"), "item", "left_semi")
-    n_items = nonzero.count()
-    n_blocks = max(1, math.ceil(n_items / block_size))
+    n_blocks = block_count(nonzero.count(), block_size, vectors.sparkSession.sparkContext.defaultParallelism)
     blocked = kept.withColumn("_block", F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int"))
     partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
     spread = blocked.select("*", partner).select(

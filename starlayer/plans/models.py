@@ -11,9 +11,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlayer.config import checkpointed
 from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators.graph import weighted_pagerank
 from starlayer.operators.joins import join_on
@@ -63,20 +64,19 @@ def destination_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6,
     and distance to its cluster centre.
     """
     exports = exports_of(spark, data_dir, "noPaispt", "coNcm", "coMes", "vlFob").filter(F.col("noPaispt").isNotNull())
+    # Everything below derives from these few totals, so the lines are read once.
+    cells = checkpointed(exports.groupBy("noPaispt", heading().alias("heading"), "coMes").agg(F.sum("vlFob").alias("fob")))
     total = F.sum("fob").over(Window.partitionBy("noPaispt"))
-    mix = (
-        exports.groupBy("noPaispt", heading().alias("heading")).agg(F.sum("vlFob").cast("double").alias("fob"))
-        .withColumn("share", F.when(total != 0, F.col("fob") / total).otherwise(0.0))
-        .groupBy("noPaispt").pivot("heading").agg(F.first("share"))
-    )
-    season = (
-        exports.groupBy("noPaispt", "coMes").agg(F.sum("vlFob").cast("double").alias("fob"))
-        .withColumn("share", F.when(total != 0, F.col("fob") / total).otherwise(0.0))
-        .groupBy("noPaispt").pivot("coMes", list(range(1, 13))).agg(F.first("share"))
-    )
+
+    def shares(column: str) -> GroupedData:
+        sums = cells.groupBy("noPaispt", column).agg(F.sum("fob").cast("double").alias("fob"))
+        return sums.withColumn("share", F.when(total != 0, F.col("fob") / total).otherwise(0.0)).groupBy("noPaispt")
+
+    mix = shares("heading").pivot("heading").agg(F.first("share"))
+    season = shares("coMes").pivot("coMes", list(range(1, 13))).agg(F.first("share"))
     season = season.select("noPaispt", *[F.col(str(m)).alias(f"month_{m:02d}") for m in range(1, 13)])
-    totals = exports.groupBy("noPaispt").agg(F.sum("vlFob").alias("total_fob"))
-    features = mix.join(season, "noPaispt").join(totals, "noPaispt").fillna(0.0)
+    totals = cells.groupBy("noPaispt").agg(F.sum("fob").alias("total_fob"))
+    features = checkpointed(mix.join(season, "noPaispt").join(totals, "noPaispt").fillna(0.0))
     feature_cols = [c for c in features.columns if c not in ("noPaispt", "total_fob")]
     n = features.count()
     model = Pipeline(stages=[
@@ -139,22 +139,22 @@ def unit_value_anomaly_model(spark: SparkSession, data_dir: str, threshold: floa
     units of the residual standard deviation, and lines beyond ``threshold`` are flagged.
     Lines without a positive weight and value get no price and no score.
     """
-    exports = exports_of(spark, data_dir, "coNcm", "noPaispt", "noVia", "coMes", "vlFob", "kgLiquido").select(
-        "line_id", "coNcm", "noPaispt", "noVia", "coMes", "vlFob", "kgLiquido",
-        unit_value().alias("unit_value"),
-    )
-    priced = exports.filter((F.col("kgLiquido") > 0) & (F.col("vlFob") > 0)).withColumn("label", F.log("unit_value"))
+    lines = exports_of(spark, data_dir, "coNcm", "noPaispt", "noVia", "coMes", "vlFob", "kgLiquido")
+    has_price = (F.col("kgLiquido") > 0) & (F.col("vlFob") > 0)
+    # Fitting passes over the rows several times: keep the de-duplicated, narrow lines.
+    exports = checkpointed(lines.select(
+        "line_id", "coNcm", "noPaispt", "noVia", F.col("coMes").cast("string").alias("coMes"),
+        unit_value().alias("unit_value"), F.when(has_price, F.log(unit_value())).alias("label"),
+    ))
     cats = ["coNcm", "noPaispt", "noVia", "coMes"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep", stringOrderType="alphabetAsc") for c in cats]
-    stages += [
-        OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"),
+    indexed, encoded = [f"{c}_i" for c in cats], [f"{c}_v" for c in cats]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=cats, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
-    ]
-    model = Pipeline(stages=stages).fit(priced.withColumn("coMes", F.col("coMes").cast("string")))
-    scored = model.transform(exports.withColumn("coMes", F.col("coMes").cast("string")).withColumn(
-        "label", F.when((F.col("kgLiquido") > 0) & (F.col("vlFob") > 0), F.log("unit_value"))
-    ))
+    ]).fit(exports.filter(F.col("label").isNotNull()))
+    scored = model.transform(exports)
     resid = F.col("label") - F.col("prediction")
     sd = scored.filter(F.col("label").isNotNull()).agg(F.stddev_pop(resid)).scalar()
     z = F.when(F.col("label").isNotNull() & (sd > 0), resid / sd)
