@@ -64,20 +64,27 @@ def _compact(value) -> str:
     return "".join(out)
 
 
+def _characters(text: str) -> str:
+    """Half of an escaped surrogate pair is no character and cannot be stored."""
+    return _HALF_PAIRS.sub("\ufffd", text)
+
+
 def _field_text(value):
     if value is None:
         return None
-    # Half of an escaped surrogate pair is no character and cannot be stored.
-    return _HALF_PAIRS.sub("\ufffd", str(value) if isinstance(value, str) else _compact(value))
+    return _characters(str(value) if isinstance(value, str) else _compact(value))
 
 
-def _flatten_paths(prefix: str, value, out: dict) -> None:
-    """Leaf paths of a nested object joined with '.', lists kept whole as JSON text."""
-    if isinstance(value, dict) and value:
-        for k, v in value.items():
-            _flatten_paths(f"{prefix}.{k}", v, out)
-    else:
-        out[prefix] = _field_text(value) if not isinstance(value, dict) else None
+def _leaf_paths(fields: dict) -> dict:
+    """Leaf paths of nested objects joined with '.', at any depth; lists are kept whole as JSON text."""
+    out, todo = {}, list(reversed(fields.items()))
+    while todo:
+        path, value = todo.pop()
+        if isinstance(value, dict) and value:
+            todo += reversed([(f"{path}.{k}", v) for k, v in value.items()])
+        else:
+            out[_characters(path)] = None if isinstance(value, dict) else _field_text(value)
+    return out
 
 
 RECORDS_PATH = ("data", "list")
@@ -110,12 +117,10 @@ def record_row(index: int, element) -> dict:
         return row
     for f in RECORD_FIELDS:
         row[f] = _field_text(element.get(f))
-    extra = [k for k in element if k not in RECORD_FIELDS]
-    paths: dict = {}
-    for k in extra:
-        _flatten_paths(k, element[k], paths)
+    extra = {k: v for k, v in element.items() if k not in RECORD_FIELDS}
+    paths = _leaf_paths(extra)
     row["n_extra_fields"] = len(extra)
-    row["extra_fields"] = extra
+    row["extra_fields"] = [_characters(k) for k in extra]
     row["missing_fields"] = [f for f in RECORD_FIELDS if f not in element]
     row["extras_json"] = json.dumps(paths, ensure_ascii=False) if paths else None
     return row

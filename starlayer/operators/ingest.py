@@ -100,20 +100,35 @@ def chosen_records(responses: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def records_summary(records: DataFrame) -> tuple[int, list[str]]:
-    """Record count and the distinct dotted paths of extra fields, from one aggregation."""
-    keys = F.map_keys(F.from_json("extras_json", "map<string,string>"))
-    row = records.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_distinct(F.flatten(F.collect_set(F.coalesce(keys, F.array().cast("array<string>"))))).alias("paths"),
-    ).first()
-    return row["n"], sorted(row["paths"] or [])
+    """Record count and the distinct dotted paths of extra fields (each becomes a column)."""
+    paths = records.select(F.explode(F.map_keys(F.from_json("extras_json", "map<string,string>"))).alias("path")).distinct()
+    return records.count(), sorted(r["path"] for r in paths.collect())
+
+
+def extra_column_names(paths: list[str]) -> dict[str, str]:
+    """A column name for each dotted path of an extra field.
+
+    Column names are compared ignoring case. A path that equals a bronze column or an earlier path
+    (in code-point order) in that way gets ``#2`` appended, or the next free number: ``VLFOB#2``.
+    """
+    taken = {c.lower() for c in ("response_id", "record_index", *J.RECORD_FIELDS)}
+    names = {}
+    for path in sorted(paths):
+        name, number = path, 1
+        while name.lower() in taken or not name:
+            number += 1
+            name = f"{path}#{number}"
+        taken.add(name.lower())
+        names[path] = name
+    return names
 
 
 def with_extra_columns(records: DataFrame, paths: list[str]) -> DataFrame:
-    """Spread the extra fields into one text column per dotted path, as the raw extract had them."""
+    """Spread the extra fields into one text column per dotted path (see :func:`extra_column_names`)."""
     extras = F.from_json("extras_json", "map<string,string>")
+    names = extra_column_names(paths)
     return records.select(
-        "response_id", "record_index", *J.RECORD_FIELDS, *[extras[p].alias(p) for p in paths]
+        "response_id", "record_index", *J.RECORD_FIELDS, *[extras[p].alias(name) for p, name in names.items()]
     )
 
 

@@ -207,3 +207,27 @@ def test_bronze_keeps_extra_fields_as_dotted_columns(spark, scratch):
     assert (first["fonte"], first["meta.lote.id"], first["meta.ok"], first["tags"]) == ("x", "7", "true", '[1,"a"]')
     second = bronze.filter("record_index = 1").first().asDict()
     assert second["fonte"] is None and second["vlFob"] == "6"
+
+
+def test_extra_fields_that_differ_only_in_case_get_numbered_columns(spark, scratch):
+    import json
+    import uuid
+
+    # Made-up record: extra fields that clash with bronze columns or each other, half a surrogate pair, deep nesting.
+    deep = {"end": 1}
+    for _ in range(800):
+        deep = {"d": deep}
+    record = {"coAno": "2023", "VLFOB": 1, "response_id": 2, "Nota": "a", "nota": "b", "": "c", "x\ud83d": 3}
+    good = {"coAno": "2022", "vlFob": 7}
+    bodies = [json.dumps({"data": {"list": [r]}}) for r in (record, good, {"coAno": "2021", "deep": deep})]
+    df = spark.createDataFrame(
+        [(i, i, 2023, 1, 200, b) for i, b in enumerate(bodies)],
+        "response_id bigint, request_id bigint, requested_year int, requested_month int, http_status int, body string",
+    ).selectExpr("*", "current_timestamp() AS fetched_at")
+    bronze = spark.read.parquet(R.land_bronze(spark, df, f"{scratch}/bronze-{uuid.uuid4().hex}")["path"])
+    rows = {r["response_id"]: r.asDict() for r in bronze.collect()}
+    assert len(rows) == 3
+    names = ["VLFOB#2", "response_id#2", "Nota", "nota#2", "#2", "x\ufffd"]
+    assert [rows[0][n] for n in names] == ["1", "2", "a", "b", "c", "3"]
+    assert (rows[1]["coAno"], rows[1]["vlFob"]) == ("2022", "7")
+    assert rows[2]["deep." + "d." * 800 + "end"] == "1"
