@@ -49,4 +49,56 @@ REQUEST_YEARS = (2023, 2023)
 REQUEST_MONTHS = (1, 12)
 BEEF_HEADINGS = ["0201", "0202", "0206"]
 
+# Product codes of those headings, as the request lists them.
+BEEF_CODES = [
+    "02011000", "02012010", "02012020", "02012090", "02013000",
+    "02021000", "02022010", "02022020", "02022090", "02023000",
+    "02061000", "02062100", "02062200", "02062910", "02062990",
+]
+
+# What the service breaks totals down by: field, its label, where its members are listed, kind of list.
+REQUEST_DETAILS = [
+    ("noPaispt", "País", "/pt/location/countries", "1"),
+    ("noUf", "UF do Produto", "/pt/location/states", "1"),
+    ("noNcmpt", "NCM - Nomenclatura Comum do Mercosul", "/pt/product/ncm", "2"),
+    ("noUrf", "URF", "/pt/location/urf", "1"),
+    ("noVia", "Via", "/pt/location/via", "1"),
+    ("noBlocopt", "Bloco Econômico", "/pt/location/blocks", "1"),
+]
+
+
+def export_request(
+    members: dict[str, list[str]] | None = None,
+    flow: int = EXPORT_FLOW,
+    years: tuple[int, int] = REQUEST_YEARS,
+    months: tuple[int, int] = REQUEST_MONTHS,
+) -> dict:
+    """The service's filter object: monthly value and weight by the six descriptive attributes.
+
+    ``members`` limits attributes to the given members (by default products to the beef codes).
+    """
+    members = {"noNcmpt": BEEF_CODES} if members is None else members
+    code = {"parentId": "coNcm", "parent": "Código NCM"}  # delivers the code beside its description
+    return {
+        "yearStart": str(years[0]),
+        "yearEnd": str(years[1]),
+        "typeForm": flow,
+        "typeOrder": 2,
+        "filterList": [{"id": f, "text": text, "route": route, "type": kind} for f, text, route, kind in REQUEST_DETAILS],
+        "filterArray": [{"item": members.get(f, []), "idInput": f} for f, *_ in REQUEST_DETAILS],
+        "rangeFilter": [],
+        "detailDatabase": [{"id": f, "text": text} | (code if f == "noNcmpt" else {}) for f, text, *_ in REQUEST_DETAILS],
+        "monthDetail": True,
+        "metricFOB": True,
+        "metricKG": True,
+        "metricStatistic": False,
+        "monthStart": f"{months[0]:02d}",
+        "monthEnd": f"{months[1]:02d}",
+        "formQueue": "general",
+        "langDefault": "pt",
+    }
+
+
+# Catalog databases: the star of the full run from service responses, and the one built from raw extracts.
 GOLD_DATABASE = "gold_exports"
+EXTRACTS_DATABASE = "gold_extracts"

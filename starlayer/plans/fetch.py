@@ -1,15 +1,43 @@
-"""Fetching the export request month by month and saving every raw response."""
+"""Fetching the export request month by month and saving every raw response.
+
+What is saved has the columns that bronze landing reads, so
+``land_bronze(spark, fetch_months(...), root)`` takes a request all the way to bronze.
+"""
 
 from __future__ import annotations
 
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlayer.operators.sinks import write_layer
-from starlayer.sources.service import register
+from starlayer.plans.exports import export_request
+from starlayer.sources.service import RESPONSE_SCHEMA, register
 from starlayer.sources.tables import read_layer
 
+MONTH = ["requested_year", "requested_month"]
+
+
+def with_ids(fetched: DataFrame) -> DataFrame:
+    """Name each request by its month and filter, and each response by its request, time and attempt."""
+    return fetched.withColumn("request_id", F.xxhash64(*MONTH, "request_filter")).withColumn(
+        "response_id", F.xxhash64("request_id", "fetched_at", "attempt")
+    )
+
+
+def saved_responses(spark: SparkSession, months: list[tuple[int, int]], folder: str) -> DataFrame:
+    """The responses saved in ``folder`` for the given months, with their ids; a month without any is an error."""
+    wanted = spark.createDataFrame(sorted({(int(y), int(m)) for y, m in months}), "requested_year int, requested_month int")
+    saved = spark.read.parquet(folder)
+    missing = wanted.join(saved.select(*MONTH).distinct(), MONTH, "left_anti").collect()
+    if missing:
+        names = ", ".join(sorted(f"{y}-{m:02d}" for y, m in missing))
+        raise FileNotFoundError(f"no saved responses for {names} in {folder}")
+    columns = spark.createDataFrame([], f"response_id bigint, request_id bigint, {RESPONSE_SCHEMA}")
+    # One row per requested month: small whatever the responses hold.
+    return columns.unionByName(saved.join(F.broadcast(wanted), MONTH, "left_semi"), allowMissingColumns=True)
+
 
 def fetch_months(
     spark: SparkSession,
@@ -23,19 +51,21 @@ def fetch_months(
 ) -> DataFrame:
     """Fetch one request per month in parallel and append every response to ``landing``.
 
-    ``landing`` is partitioned by requested month; the saved responses are returned. Pass
-    ``replay`` (a folder of saved responses) to run without the service.
+    The default ``request`` is the preset's; ``requests`` gives single months their own. ``landing``
+    is partitioned by requested month; the saved responses are returned. Pass ``replay`` (a folder of
+    saved responses on any file system Spark reads) to run without the service.
     """
-    register(spark)
-    reader = spark.read.format("statistics_service").option("months", json.dumps([list(m) for m in months]))
-    if request is not None:
-        reader = reader.option("request", json.dumps(request))
-    if requests is not None:
-        reader = reader.option("requests", json.dumps(requests))
-    if url is not None:
-        reader = reader.option("url", url)
     if replay is not None:
-        reader = reader.option("replay", replay)
-    fetched = reader.option("timeout", str(timeout)).load()
-    write_layer(fetched, landing, partition_by=["requested_year", "requested_month"], mode="append")
+        fetched = saved_responses(spark, months, replay)
+    else:
+        register(spark)
+        options = {
+            "months": json.dumps([list(m) for m in months]),
+            "request": json.dumps(request or export_request()),
+            "requests": json.dumps(requests or {}),
+            "url": url,
+            "timeout": str(timeout),
+        }
+        fetched = with_ids(spark.read.format("statistics_service").options(**options).load())
+    write_layer(fetched, landing, partition_by=MONTH, mode="append")
     return read_layer(spark, landing)

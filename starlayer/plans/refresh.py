@@ -3,8 +3,9 @@
 A run goes responses -> bronze -> silver -> star, each layer written inside the run's own folder,
 and only a finished run is published: the seven catalog names are pointed at its tables and the
 run is recorded as current. A run stopped anywhere and started again resumes in the same folder
-(the run is named after its input), redoing only the layers that had not committed, so readers
-never see a partial or mixed star.
+(the run is named after its input), redoing only the layers that had not committed, so no name ever
+shows a partly written table. The names are switched one after another: a reader that needs all
+seven from one run follows the recorded run folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.config import job_root, new_run_id, state_root
-from starlayer.operators.sinks import completed, publish, write_layer
+from starlayer.operators.sinks import completed, publish, write_layer, write_tables
 from starlayer.plans import exports as X
 from starlayer.plans.responses import land_bronze
 from starlayer.plans.warehouse import build_and_write_star, silver_from_extracts, star_from_silver
@@ -40,7 +41,7 @@ def publish_gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from the raw extracts and make its seven tables queryable by name."""
     root = f"{job_root(spark, 'publish_gold_catalog')}/runs/{new_run_id()}"
     build_and_write_star(spark, read_table(spark, data_dir, "export_records"), root)
-    return publish_star(spark, f"{root}/gold")
+    return publish_star(spark, f"{root}/gold", X.EXTRACTS_DATABASE)
 
 
 def run_name(responses: DataFrame) -> str:
@@ -70,9 +71,7 @@ def refresh(spark: SparkSession, responses: DataFrame, root: str, database: str
         # Keys are a function of the silver snapshot alone, so tables redone after a stop agree
         # with the ones that had already committed.
         star = star_from_silver(read_layer(spark, f"{run_dir}/silver"))
-        for name, df in star.tables(X.FACT_TABLE).items():
-            if name in pending:
-                write_layer(df, f"{gold}/{name}")
+        write_tables({name: df for name, df in star.tables(X.FACT_TABLE).items() if name in pending}, gold)
     publish_star(spark, gold, database)
     write_layer(spark.createDataFrame([(run_dir,)], "run string"), f"{root}/current")
     return read_layer(spark, f"{gold}/{X.FACT_TABLE}")

@@ -13,8 +13,6 @@ Options:
 * ``url``      -- service endpoint; the request is sent as its ``filter`` query parameter.
 * ``timeout``  -- seconds per attempt (default 60); ``attempts`` -- tries per month (default 3);
                   responses with status 429 or 5xx and failed connections are retried.
-* ``replay``   -- folder of saved responses partitioned by ``requested_year``/``requested_month``;
-                  when set, the stored responses of each month are returned instead of fetching.
 
 Certificates are verified and every attempt has a timeout.
 """
@@ -24,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import http.client
 import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -67,26 +64,18 @@ class StatisticsServiceReader(DataSourceReader):
         return parts
 
     def read(self, partition: MonthPartition):
-        if self.options.get("replay"):
-            yield from self._replay(partition)
-        else:
-            yield from self._fetch(partition)
-
-    def _fetch(self, p: MonthPartition):
+        p = partition
         url = self.options["url"] + "?filter=" + urllib.parse.quote(p.request)
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
         timeout = float(self.options.get("timeout", "60"))
         attempts = int(self.options.get("attempts", "3"))
         for attempt in range(1, attempts + 1):
             status = ctype = body = error = None
             try:
-                with urllib.request.urlopen(urllib.request.Request(url, headers={"Accept": "application/json"}), timeout=timeout) as r:
-                    status, ctype = r.status, r.headers.get("Content-Type")
+                with _reply(request, timeout) as r:
                     body = r.read().decode("utf-8", errors="replace")
-            except urllib.error.HTTPError as e:
-                status, ctype = e.code, e.headers.get("Content-Type") if e.headers else None
-                body = e.read().decode("utf-8", errors="replace")
-            except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError) as e:
-                status = ctype = body = None  # a reply that broke off is no reply
+                    status, ctype = r.status, r.headers.get("Content-Type")
+            except (http.client.HTTPException, OSError) as e:  # no connection, a timeout, or a reply that broke off
                 error = str(e)
             yield (p.year, p.month, attempt, dt.datetime.now(dt.timezone.utc), status, ctype, body, p.request, error)
             if status is not None and status != 429 and status < 500:
@@ -94,20 +83,13 @@ class StatisticsServiceReader(DataSourceReader):
             if attempt < attempts:
                 time.sleep(min(30.0, 2.0 ** attempt))
 
-    def _replay(self, p: MonthPartition):
-        import pyarrow.parquet as pq
-
-        base = self.options["replay"]
-        if base.startswith("file:"):
-            base = urllib.parse.urlparse(base).path
-        folder = os.path.join(base, f"requested_year={p.year}", f"requested_month={p.month}")
-        if not os.path.isdir(folder):
-            raise FileNotFoundError(f"no saved responses for {p.year}-{p.month:02d} in {folder}")
-        table = pq.read_table(folder).to_pandas().sort_values(["fetched_at", "response_id"])
-        for attempt, row in enumerate(table.itertuples(index=False), start=1):
-            status = None if row.http_status != row.http_status or row.http_status is None else int(row.http_status)
-            fetched = row.fetched_at.to_pydatetime() if hasattr(row.fetched_at, "to_pydatetime") else row.fetched_at
-            yield (p.year, p.month, attempt, fetched, status, row.content_type, row.body, row.request_filter, None)
+
+def _reply(request: urllib.request.Request, timeout: float):
+    """The service's reply, whatever its status."""
+    try:
+        return urllib.request.urlopen(request, timeout=timeout)
+    except urllib.error.HTTPError as e:
+        return e
 
 
 class StatisticsServiceDataSource(DataSource):
