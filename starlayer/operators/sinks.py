@@ -126,9 +126,14 @@ def commit_version(spark: SparkSession, df: DataFrame, root: str, version: str)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
-    """Replace only the partitions ``df`` holds rows for; every other partition stays untouched."""
+    """Replace only the partitions ``df`` holds rows for; every other partition stays untouched.
+
+    Rows are brought together by partition first, so that a partition gets few files; a very large
+    partition is split again by adaptive execution.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -136,6 +141,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` has committed files; an interrupted first write leaves only hidden ones."""
     hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))

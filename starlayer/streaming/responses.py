@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starlayer.config import state_root
 from starlayer.functions import json_body as J
 from starlayer.operators import ingest as I
-from starlayer.operators.sinks import current_version, exists, set_current, write_layer
+from starlayer.operators.sinks import current_version, holds_data, set_current, write_layer
 from starlayer.sources.tables import read_layer
 from starlayer.streaming.common import landed_files, run_until_caught_up
 
@@ -49,7 +49,7 @@ def bronze_of(spark: SparkSession, root: str) -> DataFrame:
     """Records of the currently chosen fetch of every request."""
     chosen_path = current_version(spark, f"{root}/chosen")
     records_path = f"{root}/records"
-    if chosen_path is None or not exists(spark, records_path):
+    if chosen_path is None or not holds_data(spark, records_path):
         schema = "response_id bigint, record_index int, " + ", ".join(f"{f} string" for f in J.RECORD_FIELDS)
         return spark.createDataFrame([], schema)
     records = spark.read.option("basePath", records_path).parquet(records_path).drop("batch")

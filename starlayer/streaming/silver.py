@@ -2,10 +2,11 @@
 
 Each micro-batch lands its raw rows (one folder per batch id, partitioned by run), recomputes the
 candidates -- one row per natural key and run, exact repeats once, other rows summed -- of the
-runs it touched from every row of those runs landed so far, and merges them into the current
-silver version: a key keeps the values of its latest run, so runs arriving out of order never
-overwrite newer values, and a run spread over several batches is counted whole. Each batch
-commits a version named after its batch id, so a replayed batch rewrites the same version.
+runs it touched from every row of those runs landed so far, and merges them into the months they
+deliver: a key keeps the values of its latest run, so runs arriving out of order never overwrite
+newer values, and a run spread over several batches is counted whole. Only the landed folders of
+those runs and the silver months they touch are read. A replayed batch lands and merges the same
+rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -14,40 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.config import state_root
-from starlayer.operators.incremental import merge_latest
-from starlayer.operators.joins import broadcast_if_small
-from starlayer.operators.sinks import commit_version, current_version, write_layer
-from starlayer.plans.incremental import MEASURES, SILVER_COLUMNS, SILVER_KEY, upsert_candidates
-from starlayer.sources.tables import read_layer
+from starlayer.operators.sinks import write_layer
+from starlayer.plans.incremental import merge_into_months, read_months, upsert_candidates
 from starlayer.streaming.common import landed_files, run_until_caught_up
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    silver_root = f"{root}/silver"
-    version = f"v-{batch_id:012d}"
-    current_path = current_version(spark, silver_root)
-    if current_path is not None and current_path.endswith(f"/{version}"):
-        return  # already committed before a stop; the replay changes nothing
-    columns = batch.columns
-    if batch.limit(1).count() == 0:
-        rows = batch  # an empty landing adds nothing but still commits this batch's version
-    else:
-        write_layer(batch, f"{root}/landed/batch={batch_id}", partition_by=["extract_id"])
-        runs = batch.select("extract_id").distinct()
-        landed = spark.read.option("basePath", f"{root}/landed").parquet(f"{root}/landed")
-        rows = landed.join(broadcast_if_small(runs), "extract_id", "left_semi").select(*columns)
-    current = read_layer(spark, current_path) if current_path else None
-    merged = merge_latest(current, upsert_candidates(rows), SILVER_KEY, MEASURES).select(*SILVER_COLUMNS)
-    commit_version(spark, merged, silver_root, version)
+    if batch.isEmpty():
+        return
+    landed = f"{root}/landed"
+    write_layer(batch, f"{landed}/batch={batch_id}", partition_by=["extract_id"])
+    runs = [r[0] for r in batch.select("extract_id").distinct().collect()]  # the few runs of one batch
+    rows = spark.read.option("basePath", landed).parquet(landed).filter(F.col("extract_id").isin(runs))
+    rows = rows.withColumn("extract_id", F.col("extract_id").cast("bigint")).select(*batch.columns)
+    merge_into_months(spark, upsert_candidates(rows), f"{root}/months")
 
 
 def upsert_stream(spark: SparkSession, source_dir: str, pattern: str, root: str) -> DataFrame:
     stream = landed_files(spark, source_dir, pattern)
     writer = stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(spark, df, bid, root))
     run_until_caught_up(writer, f"{root}/_checkpoint")
-    return read_layer(spark, current_version(spark, f"{root}/silver")).select(
-        *SILVER_COLUMNS[:-2], F.col("extract_id").cast("bigint").alias("extract_id"), "loaded_at"
-    )
+    return read_months(spark, f"{root}/months")
 
 
 def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

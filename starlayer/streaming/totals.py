@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlayer.config import state_root
 from starlayer.functions.calendar import next_month_start_utc
-from starlayer.operators.sinks import exists, overwrite_partitions
+from starlayer.operators.sinks import holds_data, overwrite_partitions
 from starlayer.streaming.common import landed_files, run_until_caught_up
 
 LATENESS_DAYS = 90
@@ -56,7 +56,7 @@ def maintain_monthly_totals(spark: SparkSession, source_dir: str, pattern: str,
 
     run_until_caught_up(landed_files(spark, source_dir, pattern).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     schema = "coAno int, coMes int, noPaispt string, total_fob long, total_kg long, n_lines long"
-    if not exists(spark, out):
+    if not holds_data(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out).select("coAno", "coMes", "noPaispt", "total_fob", "total_kg", "n_lines")
 
