@@ -141,7 +141,9 @@ def float_rounding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = plain_decimal_text("raw_text")
     exact = plain.try_cast("decimal(38,6)")
     as_float = plain.try_cast("float").cast("double")
-    err = F.abs(exact.cast("double") - as_float)
+    # Doubles hold whole numbers exactly only up to 2**53; a float beyond it is a whole number.
+    whole = F.when(F.abs(as_float) >= 2.0**53, as_float.try_cast("bigint")).cast("decimal(38,6)")
+    err = F.coalesce(F.abs(exact - whole).cast("double"), F.abs(exact.cast("double") - as_float))
     return texts.select(
         "column_name", "raw_text", exact.alias("exact_value"), as_float.alias("float_value"),
         err.alias("abs_error"), "n_rows",

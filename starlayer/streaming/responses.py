@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.config import state_root
+from starlayer.config import checkpointed, state_root
 from starlayer.functions import json_body as J
 from starlayer.operators import ingest as I
+from starlayer.operators.joins import broadcast_if_small
 from starlayer.operators.sinks import current_version, holds_data, set_current, write_layer
 from starlayer.sources.tables import read_layer
 from starlayer.streaming.common import landed_files, run_until_caught_up
@@ -28,9 +29,9 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     current_path = current_version(spark, f"{root}/chosen")
     if current_path is not None and current_path.endswith(f"/{version}"):
         return  # this batch committed before the stream stopped; its replay has nothing to do
-    outcomes = I.classify_responses(batch)
-    write_layer(outcomes.filter(~F.col("accepted")).select("response_id", "request_id", "reason"),
-                f"{root}/quarantine/batch={batch_id}")
+    outcomes = checkpointed(I.classify_responses(batch))  # small rows without bodies; each body is read once
+    rejected = outcomes.filter(~F.col("accepted")).select("response_id", "reason")
+    write_layer(batch.join(broadcast_if_small(rejected), "response_id"), f"{root}/quarantine/batch={batch_id}")
     current = read_layer(spark, current_path).select(*CHOSEN_COLUMNS) if current_path else None
     candidates = outcomes.filter(F.col("accepted")).select(*CHOSEN_COLUMNS)
     pool = candidates if current is None else current.unionByName(candidates)

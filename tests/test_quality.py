@@ -68,3 +68,16 @@ def test_stratified_sample_is_the_k_smallest_hashes(spark, request, which):
     want = full[full["rank"] <= (0.01 * full["n"]).map(math.ceil)]
     expected = [(r.line_id, r.coAno, r.noPaispt, r.vlFob, r.n) for r in want.itertuples()]
     assert_rows_equal([tuple(r) for r in got.collect()], expected, context=which)
+
+
+def test_rounding_is_reported_beyond_the_whole_numbers_of_a_double(spark, scratch):
+    import uuid
+
+    from starlayer.plans.quality import float_rounding_report
+
+    folder = f"{scratch}/rounding-{uuid.uuid4().hex}"
+    texts = ["9007199254740993", "9007199254740992", "1152921504606846976", "16777217", "5"]
+    rows = spark.createDataFrame([(t, "1") for t in texts], "vlFob string, kgLiquido string")
+    rows.write.parquet(f"{folder}/export_records.parquet")
+    got = {r["raw_text"]: r["abs_error"] for r in float_rounding_report(spark, folder).collect()}
+    assert got == {"9007199254740993": 1.0, "16777217": 1.0}
