@@ -15,7 +15,7 @@ from starlayer.config import checkpointed
 from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators.joins import broadcast_if_small, join_on
 from starlayer.operators.sampling import stratified_sample
-from starlayer.operators.selection import export_lines, totals, unique_lines
+from starlayer.operators.selection import export_lines, filter_flow, totals, unique_lines
 from starlayer.operators.stats import exact_quantiles, line_fit, quantile_column
 from starlayer.sources.tables import read_table
 
@@ -49,6 +49,11 @@ def unit_value() -> F.Column:
     return F.when(F.col("kgLiquido") > 0, F.col("vlFob").cast("double") / F.col("kgLiquido").cast("double"))
 
 
+def raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines with their repeats, for results that a repeat cannot change: no de-duplication."""
+    return filter_flow(_trade_lines(spark, data_dir), 1)
+
+
 # ---------------------------------------------------------------- plain totals
 
 
@@ -252,7 +257,7 @@ def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive months with exports, per destination (earliest on ties)."""
     active = (
-        exports_of(spark, data_dir, "noPaispt", "coAno", "coMes")
+        raw_exports(spark, data_dir)
         .filter(F.col("noPaispt").isNotNull())
         .select("noPaispt", month_index(F.col("coAno"), F.col("coMes")).alias("_m"))
         .distinct()
@@ -292,7 +297,7 @@ def first_export_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ncm_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly totals per chapter (2 digits), heading (4) and full code (8), in one pass."""
+    """Yearly totals per chapter (2 digits), heading (4) and full code (8), rolled up from the codes' totals."""
     levels = F.explode(
         F.array(
             F.struct(F.lit("chapter").alias("level"), F.substring("coNcm", 1, 2).alias("prefix")),
@@ -300,16 +305,18 @@ def ncm_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("code").alias("level"), F.col("coNcm").alias("prefix")),
         )
     )
-    exploded = exports_of(spark, data_dir, "coAno", "coNcm", "vlFob", "kgLiquido").select("coAno", "vlFob", "kgLiquido", levels.alias("_l"))
+    codes = totals(exports_of(spark, data_dir, "coAno", "coNcm", "vlFob", "kgLiquido"), ["coAno", "coNcm"])
+    exploded = codes.select("coAno", "total_fob", "total_kg", levels.alias("_l"))
     return exploded.groupBy("coAno", F.col("_l.level").alias("level"), F.col("_l.prefix").alias("prefix")).agg(
-        F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg")
+        F.sum("total_fob").alias("total_fob"), F.sum("total_kg").alias("total_kg")
     )
 
 
 def rollup_bloc_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals rolled up country -> bloc -> year; ``level`` tells subtotals from NULL groups."""
-    r = exports_of(spark, data_dir, "coAno", "noBlocopt", "noPaispt", "vlFob", "kgLiquido").rollup("coAno", "noBlocopt", "noPaispt").agg(
-        F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg"), F.grouping_id().alias("_gid")
+    keys = ["coAno", "noBlocopt", "noPaispt"]
+    r = totals(exports_of(spark, data_dir, *keys, "vlFob", "kgLiquido"), keys).rollup(*keys).agg(
+        F.sum("total_fob").alias("total_fob"), F.sum("total_kg").alias("total_kg"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
     return r.filter(F.col("_gid") != 7).select(
@@ -319,9 +326,9 @@ def rollup_bloc_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_via_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of transport mode and state, subtotals and grand total."""
-    c = exports_of(spark, data_dir, "noVia", "noUf", "vlFob", "kgLiquido").cube("noVia", "noUf").agg(
+    c = totals(exports_of(spark, data_dir, "noVia", "noUf", "vlFob", "kgLiquido"), ["noVia", "noUf"]).cube("noVia", "noUf").agg(
         F.grouping("noVia").alias("_gv"), F.grouping("noUf").alias("_gu"),
-        F.sum("vlFob").alias("total_fob"), F.sum("kgLiquido").alias("total_kg"), F.count(F.lit(1)).alias("n_lines"),
+        F.sum("total_fob").alias("total_fob"), F.sum("total_kg").alias("total_kg"), F.sum("n_lines").alias("n_lines"),
     )
     return c.select(
         "noVia", "noUf", (F.col("_gv") == 1).alias("via_all"), (F.col("_gu") == 1).alias("state_all"),
@@ -407,7 +414,7 @@ def stratified_sample_lines(spark: SparkSession, data_dir: str, fraction: float
 
 def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct destinations per product code and year (HyperLogLog++, ~1% error)."""
-    return exports_of(spark, data_dir, "coNcm", "coAno", "noPaispt").groupBy("coNcm", "coAno").agg(
+    return raw_exports(spark, data_dir).groupBy("coNcm", "coAno").agg(
         F.approx_count_distinct("noPaispt", rsd=0.01).alias("n_countries_est")
     )
 
