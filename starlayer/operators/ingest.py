@@ -58,9 +58,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("reason").isin(*ACCEPTED_REASONS))
 
 
-def latest_flag(classified: DataFrame) -> DataFrame:
-    """Add ``is_latest``: the accepted response with the latest fetch of each request."""
-    w = Window.partitionBy("request_id").orderBy(
+def latest_flag(classified: DataFrame, per: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Add ``is_latest``: the accepted response with the latest fetch of each request, or of each ``per``."""
+    w = Window.partitionBy(*per).orderBy(
         F.col("accepted").desc(), F.col("fetched_at").desc(), F.col("response_id").desc()
     )
     return classified.withColumn("is_latest", F.col("accepted") & (F.row_number().over(w) == 1))

@@ -1,21 +1,29 @@
 """Fetching the export request month by month and saving every raw response.
 
 What is saved has the columns that bronze landing reads, so
-``land_bronze(spark, fetch_months(...), root)`` takes a request all the way to bronze.
+``land_bronze(spark, fetch_months(...), root)`` takes a request all the way to bronze;
+``request_to_bronze`` does so with a second try for months whose answer was unusable.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.config import job_root, new_run_id
+from starlayer.functions.json_body import RECORD_FIELDS
+from starlayer.operators.ingest import classify_responses
 from starlayer.operators.sinks import write_layer
 from starlayer.plans.exports import export_request
-from starlayer.sources.service import RESPONSE_SCHEMA, register
+from starlayer.plans.responses import land_bronze
+from starlayer.sources.service import RESPONSE_SCHEMA, month_request, register
 from starlayer.sources.tables import read_layer
 
+log = logging.getLogger(__name__)
+
 MONTH = ["requested_year", "requested_month"]
 
 
@@ -69,3 +77,40 @@ def fetch_months(
         fetched = with_ids(spark.read.format("statistics_service").options(**options).load())
     write_layer(fetched, landing, partition_by=MONTH, mode="append")
     return read_layer(spark, landing)
+
+
+def _unanswered(outcomes: DataFrame) -> DataFrame:
+    """Requested months without any accepted response."""
+    return outcomes.groupBy(*MONTH).agg(F.bool_or("accepted").alias("answered")).filter("not answered").select(*MONTH)
+
+
+def request_to_bronze(
+    spark: SparkSession, months: list[tuple[int, int]], root: str, request: dict | None = None, **service
+) -> DataFrame:
+    """Ask for every month, then replace bronze with the records of each month's latest valid response.
+
+    A month whose responses are all unusable is asked for once more; if that fails too it is listed in
+    ``<root>/failed_months`` and the others go on. Every response is kept in a folder of the run. A run
+    without any record leaves the previous bronze as it was. ``service`` goes to :func:`fetch_months`.
+    """
+    landing = f"{root}/responses/{new_run_id()}"
+    requests = {f"{y:04d}-{m:02d}": json.dumps(month_request(request or export_request(), y, m)) for y, m in months}
+    responses = fetch_months(spark, months, landing, requests=requests, **service)
+    if service.get("replay") is None:
+        again = [tuple(r) for r in _unanswered(classify_responses(responses)).collect()]  # months of a calendar
+        if again:
+            responses = fetch_months(spark, again, landing, requests=requests, **service)
+    shape = land_bronze(spark, responses, root, per=tuple(MONTH))
+    outcomes = read_layer(spark, f"{root}/validation")
+    failed = read_layer(spark, write_layer(_unanswered(outcomes), f"{root}/failed_months"))
+    log.info("months without a valid response: %s", [tuple(r) for r in failed.orderBy(*MONTH).collect()])
+    # One row per requested month.
+    answers = F.broadcast(outcomes.filter("is_latest").select("response_id", *MONTH))
+    return read_layer(spark, shape["path"]).join(answers, "response_id").select(*MONTH, "record_index", *RECORD_FIELDS)
+
+
+def service_to_bronze_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export request for every month that ``api_responses`` has saved, replayed from there into bronze."""
+    saved = f"{data_dir}/api_responses.parquet"
+    months = [tuple(r) for r in spark.read.parquet(saved).select(*MONTH).distinct().collect()]
+    return request_to_bronze(spark, months, job_root(spark, "service_to_bronze_run"), replay=saved)

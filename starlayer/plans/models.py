@@ -6,21 +6,27 @@ pre-aggregate before modelling, so a model sees one row per entity (and month),
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.config import checkpointed
+from starlayer.config import checkpointed, job_root
 from starlayer.functions.calendar import index_month, index_year, month_index
 from starlayer.operators.graph import weighted_pagerank
 from starlayer.operators.joins import join_on
 from starlayer.operators.similarity import all_pairs_cosine
+from starlayer.operators.sinks import write_layer
 from starlayer.operators.stats import line_fit
 from starlayer.plans.lines import export_span, exports_of, heading, unit_value
+from starlayer.sources.tables import read_layer
+
+log = logging.getLogger(__name__)
 
 
 def route_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +100,13 @@ def destination_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6,
     )
 
 
-def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Next ``horizon`` months of export value per heading and destination.
+def _months_ahead(monthly: DataFrame, lo: Column, hi: Column, horizon: int) -> DataFrame:
+    """Forecast ``horizon`` months after month ``hi`` from monthly values ``y`` of months ``lo`` to ``hi``.
 
-    Per series (heading, destination), over every month of the data period with missing months
-    as zero: a multiplicative calendar-month profile, a deseasonalised level (mean of the last
-    twelve months) and a deseasonalised linear trend. The forecast is
-    ``max(0, level + trend * (h + 5.5)) * profile(month)``, h months after the last month.
+    Per series (heading, destination), with missing months as zero: a multiplicative calendar-month
+    profile, a deseasonalised level (mean of the last twelve months) and a deseasonalised linear
+    trend. The forecast is ``max(0, level + trend * (h + 5.5)) * profile(month)``, h months ahead.
     """
-    exports = exports_of(spark, data_dir, "coAno", "coMes", "coNcm", "noPaispt", "vlFob").withColumn("_m", month_index(F.col("coAno"), F.col("coMes")))
-    lo, hi = export_span(spark, data_dir, month_index(F.col("coAno"), F.col("coMes")))
-    monthly = exports.groupBy(heading().alias("heading"), "noPaispt", "_m").agg(F.sum("vlFob").cast("double").alias("y"))
     series = monthly.select("heading", "noPaispt").distinct()
     # One row per series and month of the period: bounded by the calendar, not by the lines.
     grid = series.select("*", F.explode(F.sequence(lo, hi)).alias("_m"))
@@ -125,10 +127,50 @@ def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     ahead = ahead.withColumn("_m", hi + F.col("h")).withColumn("cal", index_month(F.col("_m")))
     out = join_on(ahead, profiles, [*keys, "cal"], "left")
     forecast = F.greatest(F.lit(0.0), F.col("level") + F.col("trend") * (F.col("h") + 5.5)) * F.coalesce("profile", F.lit(1.0))
-    return out.select(
-        *keys, index_year(F.col("_m")).alias("year"), index_month(F.col("_m")).alias("month"),
-        F.col("h").cast("int").alias("horizon"), forecast.alias("forecast_fob"),
+    return out.select(*keys, "_m", "h", forecast.alias("forecast_fob"))
+
+
+def _monthly_value(exports: DataFrame) -> DataFrame:
+    month = month_index(F.col("coAno"), F.col("coMes"))
+    return exports.groupBy(heading().alias("heading"), "noPaispt", month.alias("_m")).agg(F.sum("vlFob").alias("fob"))
+
+
+def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Next ``horizon`` months of export value per heading and destination, by profile, level and trend."""
+    monthly = _monthly_value(exports_of(spark, data_dir, "coAno", "coMes", "coNcm", "noPaispt", "vlFob"))
+    lo, hi = export_span(spark, data_dir, month_index(F.col("coAno"), F.col("coMes")))
+    ahead = _months_ahead(monthly.select("heading", "noPaispt", "_m", F.col("fob").cast("double").alias("y")), lo, hi, horizon)
+    return ahead.select(
+        "heading", "noPaispt", index_year(F.col("_m")).alias("year"), index_month(F.col("_m")).alias("month"),
+        F.col("h").cast("int").alias("horizon"), "forecast_fob",
+    )
+
+
+def export_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest twelve months forecast from the months before them, beside what happened.
+
+    The value of the same month a year earlier stands beside it as the naive forecast. The total
+    absolute error of both is written as a table of its own and logged.
+    """
+    exports = exports_of(spark, data_dir, "coAno", "coMes", "coNcm", "noPaispt", "vlFob").filter(F.col("noPaispt").isNotNull())
+    monthly = checkpointed(_monthly_value(exports))
+    lo, last = export_span(spark, data_dir, month_index(F.col("coAno"), F.col("coMes")))
+    known = monthly.filter(F.col("_m") <= last - 12).select("heading", "noPaispt", "_m", F.col("fob").cast("double").alias("y"))
+    ahead = _months_ahead(known, lo, last - 12, 12)
+    keys = ["heading", "noPaispt", "_m"]
+    year_ago = monthly.select("heading", "noPaispt", (F.col("_m") + 12).alias("_m"), F.col("fob").alias("naive_fob"))
+    beside = join_on(join_on(ahead, monthly.withColumnRenamed("fob", "actual_fob"), keys, "left"), year_ago, keys, "left")
+    tested = beside.fillna(0, ["actual_fob", "naive_fob"]).select(
+        "heading", "noPaispt", index_year(F.col("_m")).alias("coAno"), index_month(F.col("_m")).alias("coMes"),
+        "actual_fob", "naive_fob", "forecast_fob",
     )
+    root = job_root(spark, "export_forecast_backtest")
+    tested = read_layer(spark, write_layer(tested, f"{root}/months"))
+    errors = tested.agg(*[
+        F.sum(F.abs(F.col(f"{kind}_fob") - F.col("actual_fob")).cast("double")).alias(f"{kind}_error") for kind in ("forecast", "naive")
+    ])
+    log.info("total absolute error: %s", read_layer(spark, write_layer(errors, f"{root}/errors")).first().asDict())
+    return tested
 
 
 def unit_value_anomaly_model(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

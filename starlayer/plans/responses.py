@@ -82,20 +82,22 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.schema_drift(I.parsed_records(_responses(spark, data_dir)))
 
 
-def land_bronze(spark: SparkSession, responses: DataFrame, root: str, run_id: str | None = None) -> dict:
+def land_bronze(
+    spark: SparkSession, responses: DataFrame, root: str, run_id: str | None = None, per: tuple[str, ...] = ("request_id",)
+) -> dict:
     """Validate, choose and flatten responses, then replace bronze at ``<root>/bronze``.
 
     Each body is parsed once, into a staging table of outcomes and records; the outcomes and the
     quarantine are written from it, and the records of each request's chosen fetch are counted
     there: an extract without any record is refused before the previous bronze is touched.
-    Extra record fields are kept in bronze as one text column per dotted path. Returns the bronze
-    path and the extract's shape.
+    Extra record fields are kept in bronze as one text column per dotted path. ``per`` names what one
+    fetch is chosen for. Returns the bronze path and the extract's shape.
     """
     run_id = run_id or new_run_id()
     staging = f"{root}/_staging/parsed-{run_id}"
     write_layer(I.parse_responses(responses), staging)
     parsed = read_layer(spark, staging)
-    outcomes = write_outcomes(spark, responses, I.latest_flag(parsed.drop("records")), root)
+    outcomes = write_outcomes(spark, responses, I.latest_flag(parsed.drop("records"), per), root)
     chosen = outcomes.filter(F.col("is_latest")).select("response_id")
     records = parsed.join(broadcast_if_small(chosen), "response_id", "left_semi").select("response_id", F.inline("records"))
     n_rows, paths = I.records_summary(records)
