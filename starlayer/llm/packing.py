@@ -13,6 +13,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,12 @@ class WordIds:
         return flat[np.arange(len(shift)) + shift], np.diff(ends[words.first])
 
 
+@lru_cache(1)
+def _word_ids(path: str) -> WordIds:
+    """One encoder for all tasks of a Python worker, so that they share its tokenizer and word cache."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, doc: str, text: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut every document's ids, closed by ``END_ID``, into pieces of at most ``capacity``.
 
@@ -107,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc: str, text: str, capacity:
     kind = docs.schema[doc].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(tokenizer)
+        encode = _word_ids(tokenizer)
         for batch in sliced(batches, "text"):
             ids, counts = encode(batch.column(1))
             ends = np.cumsum(counts)
