@@ -216,19 +216,22 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def pack_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids.
+    """The pieces of ``token_pieces``, ids included, each with its place in the packed sequences.
 
-    The ids stay with ``token_pieces``: packing needs lengths only. Rows that repeat an id are packed
-    as documents of their own.
+    A sequence is the ``ids`` of its ``sequence_id`` put together by ``offset``. Only lengths and
+    checksums are sorted for packing; the ids are written once and joined to their places. Rows that
+    repeat an id are packed as documents of their own.
     """
-    digest = token_pieces(docs, tokenizer_path(folder), doc, text).select(
-        "doc", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-    )
-    packed = pack(checkpointed(digest), ["doc", "piece", "ids_crc32"])
-    return packed.withColumnRenamed("doc", doc)
+    cut = token_pieces(docs, tokenizer_path(folder), doc, text)
+    pieces = checkpointed(cut.withColumn("_row", F.monotonically_increasing_id()))
+    lengths = pieces.select("_row", "doc", "piece", "length", F.crc32("ids").alias("_sum"))
+    places = pack(checkpointed(lengths), ["doc", "piece", "_sum"]).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row").withColumnRenamed("doc", doc)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces with their place in the packed sequences."""
+    """Every document's pieces with a checksum of their ids and their place in the packed sequences."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack_documents(docs).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -33,7 +33,7 @@ def test_pieces_rebuild_the_documents_and_sequences_have_no_holes(spark):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 1]
         cut = [ids[i : i + 4096] for i in range(0, len(ids), 4096)]
         own = sorted(pieces[doc], key=lambda r: r["piece"])
-        assert [(r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in own] == [
+        assert [(r["piece"], r["start"], r["length"], zlib.crc32(r["ids"])) for r in own] == [
             (i, 4096 * i, len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(cut)
         ]
     for places in sequences.values():
@@ -45,6 +45,23 @@ def test_pieces_rebuild_the_documents_and_sequences_have_no_holes(spark):
     assert len(sequences) <= -(-sum(r["length"] for r in got) // 4096) + 2
 
 
+def test_sequences_hold_the_ids_of_every_row(spark):
+    rows = [*documents(n=80), *documents(n=80)[:30], *documents(2, 40)]  # ids repeat, with equal and with other texts
+    sequences = defaultdict(dict)
+    for r in packing.pack_documents(spark.createDataFrame(rows, DOCUMENTS)).collect():
+        sequences[r["sequence_id"]][r["offset"]] = r["ids"]
+    ids = [i for s in sequences.values() for _, x in sorted(s.items()) for i in np.frombuffer(x, "<u4").tolist()]
+    whole = Tokenizer.from_file(packing.tokenizer_path())
+    want = [i for _, text, *_ in rows for i in [*whole.encode(text or "", add_special_tokens=False).ids, 1]]
+    assert sorted(ids) == sorted(want)
+
+
+def test_report_has_the_checksum_of_the_ids(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    want = {(r["doc_id"], r["piece"], zlib.crc32(r["ids"])) for r in packing.pack_documents(docs).collect()}
+    assert {(r["doc_id"], r["piece"], r["ids_crc32"]) for r in packing.packing_report(spark, sf0001).collect()} == want
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_fit_matches_one_document_at_a_time(seed):
     rng = np.random.default_rng(seed)
