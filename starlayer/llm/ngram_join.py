@@ -12,7 +12,8 @@ a prefix tree, and the sets that meet in a node share its first shingles. The jo
    subtree is left as soon as its remaining lengths cannot reach the threshold. This step is exact.
 
 Equal sets are compared once. A group too large for one task is cut into blocks that also hold a few
-common members; members still outside their group's largest class then meet all blocks.
+common members; members still outside their group's largest class then meet all others, two blocks
+at a time.
 """
 
 from __future__ import annotations
@@ -223,14 +224,27 @@ def _group_links(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> Da
     columns = [part, "doc", F.lit(True).alias("probe"), "text"]
     links = checkpointed(_links(texts.select(*columns).union(common.select(*columns)), n, percent))
     classes = connected_components(links)
-    named = large.join(classes, large["doc"] == classes["node"], "left").select("grp", "doc", F.coalesce("component", "doc").alias("class"))
+    named = large.join(classes, large["doc"] == classes["node"], "left").select("grp", "doc", "size", F.coalesce("component", "doc").alias("class"))
     counts = named.groupBy("grp", "class").count()
     main = counts.groupBy("grp").agg(F.max_by("class", F.struct("count", "class")).alias("main"))
-    outside = named.join(main, "grp").where("class != main").select("doc")
-    probes = texts.join(outside, "doc").withColumn("block", everywhere)
-    again = texts.where("blocks > 1").join(outside.select("doc").distinct(), "doc", "left_anti")
-    more = again.select(part, "doc", F.lit(False).alias("probe"), "text").union(probes.select(*columns))
-    return links.union(_links(more, n, percent))
+    return links.union(_links(docs.join(_cells(named.join(main, "grp")), "doc").select(part, "doc", "probe", "text"), n, percent))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Where members (``grp``, ``doc``, ``size``, ``class``, ``main``) outside the main class meet all others.
+
+    They are dealt into blocks, the main class into further ones. A cell (``block``) holds two blocks, and
+    there is one for each pair of blocks of which the first is outside: its members probe the cell.
+    """
+    members = members.withColumn("outside", F.col("class") != F.col("main"))
+    blocks = lambda rows: F.ceil(F.coalesce(F.sum(F.when(rows, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+    dealt = members.groupBy("grp").agg(blocks(F.col("outside")).alias("others"), blocks(~F.col("outside")).alias("mains"))
+    own = F.when(F.col("outside"), F.pmod(F.xxhash64("doc"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("doc"), "mains"))
+    placed = members.join(dealt.where("others > 0"), "grp").withColumn("own", own.cast("int"))
+    everyone = F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1)
+    partners = F.filter(everyone, lambda k: (k != F.col("own")) & (F.least(k, "own") < F.col("others")))
+    met = placed.select("grp", "doc", "own", F.explode(partners).alias("k"))
+    return met.select("grp", "doc", F.concat_ws("+", F.least("own", "k"), F.greatest("own", "k")).alias("block"), (F.col("own") < F.col("k")).alias("probe"))
 
 
 def similar_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", n: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -47,6 +47,28 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert {r["doc"]: (r["n_shingles"], r["component_id"]) for r in got} == classes(rows, 4, 85)
 
 
+def test_no_task_holds_more_than_two_blocks_of_a_group_with_few_links(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 2000)
+    rng = np.random.default_rng(5)
+    page = [f"w{i}" for i in range(150)]
+    texts = [" ".join([*page, *[f"v{k}" for k in rng.integers(0, 1 << 40, 50)]]) for _ in range(100)]
+    texts += [t.rsplit(" ", 5)[0] for t in texts[::9]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    seen, links = [], ngram_join._links
+
+    def watched(members, n, percent):
+        seen.extend(r["count"] for r in members.groupBy("part").count().collect())
+        return links(members, n, percent)
+
+    monkeypatch.setattr(ngram_join, "_links", watched)
+    groups = docs.selectExpr("doc", "197L as size", "0L as grp")
+    found = connected_components(ngram_join._group_links(docs, groups, 4, 85)).collect()
+    want = {d: c for d, (_, c) in classes(rows, 4, 85).items()}
+    assert {r["node"]: r["component"] for r in found} == {d: c for d, c in want.items() if list(want.values()).count(c) > 1}
+    assert max(seen) < len(rows) / 2
+
+
 def test_prefix_tree_finds_every_similar_set():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 62, 120).astype(np.uint64)
