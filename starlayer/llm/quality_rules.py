@@ -36,7 +36,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", 2.0, 15.0),
     Rule("symbols", "n_symbols", "n_words", None, 0.1),
     Rule("stop_words", "n_stop_words", "n_words", 0.05, None),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.3),
+    Rule("repeated_lines", "dup_line_chars", "word_chars", None, 0.3),
 )
 
 MIN_WORDS = 50
@@ -66,18 +66,31 @@ def _repeated_words(ws: Column, n_words: Column) -> Column:
     )
 
 
+def _repeated_lines(lines: Column) -> Column:
+    """How many lines repeat an earlier one, and their characters other than white space."""
+    chars = lambda a: F.length(F.translate(F.array_join(a, ""), WHITE, ""))
+    return let(
+        F.struct(lines.alias("all"), F.array_distinct(lines).alias("once")),
+        lambda x: F.struct(
+            (F.size(x["all"]) - F.size(x["once"])).alias("lines"),
+            F.when(F.size(x["all"]) > F.size(x["once"]), chars(x["all"]) - chars(x["once"])).otherwise(F.lit(0)).alias("chars"),
+        ),
+    )
+
+
 def _counts(text: Column, ws: Column) -> Column:
     n_words = F.size(ws)
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE))) > 0)
-    return F.struct(
+    return let(_repeated_lines(lines), lambda repeated: F.struct(
         n_words.cast("long").alias("n_words"),
         F.length(F.array_join(ws, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+        repeated["lines"].cast("long").alias("n_dup_lines"),
         _repeated_words(ws, n_words).cast("long").alias("n_repeat_words"),
         F.size(F.filter(ws, lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
-    )
+        repeated["chars"].cast("long").alias("dup_line_chars"),
+    ))
 
 
 def _judged(m: Column, rules) -> Column:

@@ -22,6 +22,15 @@ def test_counts_equal_a_plain_loop(spark):
     assert not any(r["kept"] and r["base_failed"] for r in got)
 
 
+def test_repeated_lines_weigh_by_their_text(spark):
+    prose = " ".join(f"the word{i} of" for i in range(40))
+    short, long = f"News of the day\nNews of the day\n{prose}", f"{prose}\n{prose}\nOne more line"
+    docs = spark.createDataFrame([(1, short), (2, long)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in quality_rules.quality_verdicts(docs).collect()}
+    assert got[1]["kept"] and (got[1]["n_dup_lines"], got[1]["dup_line_chars"]) == (1, 12)
+    assert got[2]["failed_rules"] == ["repeated_lines"]
+
+
 def test_labelled_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")
     judged = quality_rules.quality_report(spark, sf001).join(labels, "doc_id").where("n_words >= 50").collect()
