@@ -4,9 +4,9 @@ A text is the set of its n-word shingles. Under one global order of all shingles
 a prefix tree, and the sets that meet in a node share its first shingles. The join runs in two steps:
 
 1. Sets are filed in several shallow trees, each with its own global order. Similar sets meet in a
-   node of at least one tree (the number of trees keeps the chance of a miss under ``MISS``), while
-   sets that share a common passage only do not. Sets that meet, and agree in most trees on the first
-   shingle, form candidate groups.
+   node of at least one tree, while sets that share a common passage only do not. A node's sets that
+   agree with its smallest id on the first shingle of enough trees form candidate groups with it. For
+   a set and a smallest id at the threshold, both steps fail with a chance of at most ``MISS``.
 2. Each group's sets go into one tree, frequent shingles first, so that near copies share long
    paths. A set is compared with all others at once: overlaps are counted once per shared path, and a
    subtree is left as soon as its remaining lengths cannot reach the threshold. This step is exact.
@@ -37,10 +37,9 @@ BLOCK_SHINGLES = 2_000_000
 HUBS = 8
 
 _SMALL, _SHALLOW, _DEEP = 32, 2, 6
-_LOOSE = 0.25  # how far below the threshold agreement on first shingles may lie
 
 
-def tree_count(percent: int, miss: float = MISS) -> int:
+def tree_count(percent: int, miss: float = MISS / 2) -> int:
     """Trees needed for two sets at the threshold to share the first shingles in one, but for ``miss``."""
     union = math.ceil(_SMALL * 100 / percent)
     common = math.ceil(union * percent / 100)
@@ -48,6 +47,16 @@ def tree_count(percent: int, miss: float = MISS) -> int:
     return math.ceil(math.log(miss) / math.log(1 - meet))
 
 
+def least_agreement(percent: int, miss: float = MISS / 2) -> int:
+    """In how many trees two sets at the threshold share the first shingle at least, but for ``miss``."""
+    trees, p = tree_count(percent), percent / 100
+    fewer, k = 0.0, -1
+    while fewer <= miss:
+        k += 1
+        fewer += math.comb(trees, k) * p**k * (1 - p) ** (trees - k)
+    return k
+
+
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text, A-Z in lower case; fewer than ``n`` words are one shingle."""
     words = Texts(column, lower=True).words()
@@ -101,12 +110,13 @@ def _filed(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that agree on the first shingle in nearly as many trees as sets at the threshold would."""
+    """Pairs that agree on the first shingle in as many trees as sets at the threshold nearly always do."""
+    least = least_agreement(percent)
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= percent / 100 - _LOOSE))
+            yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= least))
 
     return pairs.mapInArrow(agree, pairs.select("a", "b").schema)
 

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -37,6 +39,16 @@ def test_odd_tables(spark, odd):
     assert got == classes(rows, 4, 85)
 
 
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_similar_sets_hardly_ever_fail_the_first_comparison(spark, percent):
+    trees, p = ngram_join.tree_count(percent), percent / 100
+    marks = [(k, -1, bytes(trees), bytes(k) + b"x" * (trees - k)) for k in range(trees + 1)]  # pair k agrees in k trees
+    pairs = spark.createDataFrame(marks, "a long, b long, fa binary, fb binary")
+    kept = {r["a"] for r in ngram_join._alike(pairs, percent).collect()}
+    lost = sum(math.comb(trees, k) * p**k * (1 - p) ** (trees - k) for k in range(trees + 1) if k not in kept)
+    assert lost <= ngram_join.MISS and len(kept) < trees
+
+
 def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 1000)
     base = [f"w{i}" for i in range(200)]
