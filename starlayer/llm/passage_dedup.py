@@ -1,7 +1,7 @@
-"""Passage de-duplication by seed and extend: words that repeat a passage of an earlier document go.
+"""Passage de-duplication: words that repeat a passage of an earlier document go.
 
-Documents are joined on winnowed anchors, each match is extended both ways over every window that
-holds the anchor, and the maximal repeats of at least ``WINDOW`` words are taken out.
+Documents are joined on winnowed anchors, all windows of ``WINDOW`` words that share an anchor are
+compared by hash, and the maximal repeats that equal windows make up are taken out.
 """
 
 from __future__ import annotations
