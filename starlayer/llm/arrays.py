@@ -56,16 +56,19 @@ class Texts:
         if lower:
             self.data[(self.data >= 65) & (self.data <= 90)] += 32
 
-    def words(self) -> Words:
-        return Words(self)
+    def words(self, breaks: np.ndarray = _WHITE) -> Words:
+        return Words(self, breaks)
 
 
 class Words:
-    """Where the words of each text lie: ``start``/``end`` are bytes, ``first`` counts words before each text."""
+    """Where the words of each text lie: ``start``/``end`` are bytes, ``first`` counts words before each text.
 
-    def __init__(self, texts: Texts):
+    Words are separated by the byte values flagged in ``breaks``.
+    """
+
+    def __init__(self, texts: Texts, breaks: np.ndarray = _WHITE):
         self.texts = texts
-        white = _WHITE[texts.data[: texts.size]]
+        white = breaks[texts.data[: texts.size]]
         after, before = np.ones(texts.size, bool), np.ones(texts.size, bool)
         after[1:], before[:-1] = white[:-1], white[1:]
         inner = texts.starts[(texts.starts > 0) & (texts.starts < texts.size)]
