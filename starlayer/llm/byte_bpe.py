@@ -28,6 +28,7 @@ from starlayer.config import ensure_workers_import
 from starlayer.llm.arrays import sliced
 
 CACHED_WORDS = 200_000
+WORDS_AT_ONCE = 8192
 WINDOW = 1024  # bytes of each word that are looked at together
 
 # How the tokenizer splits a text before it merges: contractions, letters, digits, marks, white space.
@@ -137,7 +138,7 @@ class MergeAutomaton:
         start, reach = start[order], np.maximum.accumulate(end[order])
         opens = np.append(True, start[1:] > reach[:-1]) if len(start) else np.empty(0, bool)
         closes = np.append(opens[1:], True) if len(start) else opens
-        return np.column_stack([start[opens], reach[closes]]).ravel()
+        return np.column_stack([start[opens], reach[closes]]).ravel().astype(np.min_scalar_type(self.size**2))
 
     @staticmethod
     def _spell(labels: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +153,7 @@ class MergeAutomaton:
                     ends.append(-1)
                 node = arcs[key]
             ends[node] = token
-        keys = np.array(sorted(arcs), np.int64)
+        keys = np.array(sorted(arcs), np.min_scalar_type(len(ends) << 8))
         return keys, np.array([arcs[k] for k in keys.tolist()], np.int64), np.array(ends, np.int64)
 
     def _matches(self, data: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +162,7 @@ class MergeAutomaton:
         for depth in range(self.longest):
             inside = left[starts] > depth
             starts, node = starts[inside], node[inside]
-            key = node << 8 | data[starts + depth]
+            key = (node << 8 | data[starts + depth]).astype(self.arcs.dtype)
             at = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
             goes = self.arcs[at] == key
             starts, node = starts[goes], self.nodes[at[goes]]
@@ -193,7 +194,7 @@ class MergeAutomaton:
                     free = last[to] < 0
                     to, by = to[free], by[free]
                     arc = self.state[last[start[a:b][free]]] * self.size + self.follower[by]
-                    goes = np.searchsorted(self.edges, arc, side="right") % 2 == 0
+                    goes = np.searchsorted(self.edges, arc.astype(self.edges.dtype), side="right") % 2 == 0
                     to, by = to[goes], by[goes]
                 last[to] = by
         at, opens, found = closes, closes - sizes, [(closes[:0], closes[:0])]
@@ -224,7 +225,9 @@ class MergeAutomaton:
         known = self.known or {i: np.array([i], "<i4").tobytes() for i in self.special.values()}
         split = [self._split(t, special) for t in texts]
         new = list(set().union(*split).difference(known))
-        known.update(zip(new, self.encode_words([w.encode() for w in new])))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            known.update(zip(some, self.encode_words([w.encode() for w in some])))
         self.known = known
         return [b"".join([known[w] for w in words]) for words in split]
 

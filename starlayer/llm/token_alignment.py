@@ -84,17 +84,11 @@ class TokenPair:
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and number of tokens per text by the first tokenizer, then by the second; none where bytes get lost."""
-        first = self.first.encode([f" {t}" if t else "" for t in texts], special=False)
-        second = self.second.encode(texts, num_threads=1)
-        labels, known = self.labels, self.first.labels
-        for i, text in enumerate(texts):
-            if not text:
-                second[i] = []
-                continue
-            whole = f" {text}".encode()
-            ids = np.frombuffer(first[i], "<i4").tolist()
-            if b"".join([labels[t] for t in second[i]]) != whole or b"".join([known[t] for t in ids]) != whole:
-                first[i], second[i] = b"", []
+        second, labels = self.second.encode(texts, num_threads=1), self.labels
+        same = [b"".join([labels[i] for i in ids]) == f" {t}".encode() and ids for t, ids in zip(texts, second)]
+        second = [ids or [] for ids in same]
+        # The first tokenizer loses nothing, so only the second one decides.
+        first = self.first.encode([f" {t}" if ids else "" for t, ids in zip(texts, second)], special=False)
         counts = np.array([len(x) for x in second], np.int64)
         flat = np.fromiter(chain.from_iterable(second), np.int64, int(counts.sum()))
         return np.frombuffer(b"".join(first), "<i4").astype(np.int64), np.array([len(x) // 4 for x in first]), flat, counts
