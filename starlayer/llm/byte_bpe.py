@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -237,16 +238,24 @@ class MergeAutomaton:
         return b"".join([labels.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
+    def decode_column(self, ids: pa.ListArray) -> pa.Array:
+        """``decode`` for each list of ids, one at a time."""
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([self.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
+
+
 def tokenizer_settings(folder: str | None = None) -> str:
     """The byte-level tokenizer's settings from ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, settings: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, settings: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """The input rows with their text's token ids in the new column ``ids``, an array of int.
 
-    A null or empty text has no tokens. Strings of special tokens become those tokens. The automaton is
+    A null or empty text has no tokens. Strings of special tokens become those tokens. ``decoded`` names one
+    more column for the text that the ids give back, to compare without a second pass. The automaton is
     compiled once and sent to the tasks, which need no file.
     """
     spark = docs.sparkSession
@@ -259,10 +268,13 @@ def encode_texts(docs: DataFrame, settings: str, text: str = "text", ids: str =
         for batch in sliced(batches, text):
             codes = automaton.encode([t or "" for t in batch.column(at).to_pylist()])
             offsets = np.append(0, np.cumsum([len(c) for c in codes]) // 4).astype(np.int32)
-            flat = pa.array(np.frombuffer(b"".join(codes), "<i4"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, flat)], [*batch.schema.names, ids])
+            new = {ids: pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(codes), "<i4")))}
+            if decoded:
+                new[decoded] = automaton.decode_column(new[ids])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new.values()], [*batch.schema.names, *new])
 
-    return docs.mapInArrow(encode, StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
+    added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
+    return docs.mapInArrow(encode, StructType([*docs.schema, *added]))
 
 
 def decode_tokens(tokens: DataFrame, settings: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -273,9 +285,8 @@ def decode_tokens(tokens: DataFrame, settings: str, ids: str = "ids", text: str
     at = tokens.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
         for batch in batches:
-            texts = pa.array([automaton.decode(i or []) for i in batch.column(at).to_pylist()], pa.string())
+            texts = shared.value.decode_column(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text])
 
     return tokens.mapInArrow(decode, StructType([*tokens.schema, StructField(text, StringType())]))
@@ -284,9 +295,7 @@ def decode_tokens(tokens: DataFrame, settings: str, ids: str = "ids", text: str
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    settings = tokenizer_settings()
-    coded = encode_texts(docs, settings).select("doc_id", "ids")
-    return decode_tokens(coded, settings).select(
+    return encode_texts(docs, tokenizer_settings(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
