@@ -1,10 +1,9 @@
 """Line de-duplication: a line found in several documents stays only in the first of them.
 
-Lines travel as hashes. Two rounds of range partitioning sort the hashes with their document and
-position, and a running window sees the first occurrence of each key as the rows stream by. The
-first round splits every key over salts, so that a line shared by a third of all documents is
-spread over many tasks and comes out as one document per salt; the second compares only those
-winners. What comes back to a document is a sparse bitmap of dropped lines, 64 lines per word.
+Lines travel as hashes. Range partitioning sorts the hashes with their document and position, and a
+running window sees the first occurrence of each key as the rows stream by. Every key is split over
+salts first, so that a line shared by a third of all documents is spread over many tasks and comes
+out as one document per salt; a second window compares only those winners. What comes back to a document is a sparse bitmap of dropped lines, 64 lines per word.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlayer.config import checkpointed
 from starlayer.llm.text_columns import WHITE, let
 
 MIN_KEY_CHARS = 10
@@ -27,23 +27,25 @@ def line_key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc: str, text: str, min_chars: int) -> DataFrame:
-    at = docs.select(F.col(doc).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    keys = at.select("doc", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
-    return keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc", "at")
+    version = F.xxhash64(text).alias("version")
+    at = docs.select(F.col(doc).alias("doc"), version, F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    keys = at.select("doc", "version", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
+    return keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc", "version", "at")
 
 
 def dropped_line_bitmaps(
     docs: DataFrame, doc: str = "doc_id", text: str = "text", min_chars: int = MIN_KEY_CHARS, salts: int | None = None
 ) -> DataFrame:
-    """Per document that loses lines: ``doc``, ``n_dropped`` and ``bits``, a map from word number to 64 flags.
+    """Per text that loses lines: ``doc``, ``version``, ``n_dropped`` and ``bits``, a map from word number to 64 flags.
 
     Bit ``i % 64`` of word ``i / 64`` is set when line ``i`` is to go; words without any are absent.
-    Documents are ordered by id, a null id first. Rows that repeat an id count as one document: they
-    lose a line only to a smaller id, and their flags are merged. A null or empty text is one empty
-    line, whose key is too short to be dropped.
+    Documents are ordered by id, a null id first. Rows that repeat an id lose a line only to a smaller id;
+    ``version``, a hash of the text, tells them apart, so that each loses its own lines only. A null or empty
+    text is one empty line, whose key is too short to be dropped.
     """
     salts = salts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = _lines(docs, doc, text, min_chars).withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(salts)).cast("int"))
+    # Range partitioning reads its input twice, so the hashes are saved once.
+    lines = checkpointed(_lines(docs, doc, text, min_chars)).withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(salts)).cast("int"))
     ranged = lines.repartitionByRange("h1", "h2", "salt")
     first = F.first("doc").over(Window.partitionBy("h1", "h2", "salt").orderBy(F.col("doc").asc_nulls_first(), "at"))
     # Lines beaten within their salt stay spread over the salts; the winners of a key meet under -1.
@@ -52,10 +54,10 @@ def dropped_line_bitmaps(
     )
     first = F.first("doc").over(Window.partitionBy("h1", "h2", "salt").orderBy(F.col("doc").asc_nulls_first(), "at"))
     gone = beaten.withColumn("gone", F.col("beaten") | ~F.col("doc").eqNullSafe(first)).where("gone")
-    flags = gone.groupBy("doc", F.expr("at div 64").cast("int").alias("word")).agg(
+    flags = gone.groupBy("doc", "version", F.expr("at div 64").cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("flags")
     )
-    return flags.groupBy("doc").agg(
+    return flags.groupBy("doc", "version").agg(
         F.sum(F.bit_count("flags")).cast("long").alias("n_dropped"),
         F.map_from_entries(F.collect_list(F.struct("word", "flags"))).alias("bits"),
     )
@@ -78,10 +80,10 @@ def kept_text(text: Column, bits: Column) -> Column:
 
 def _with_bitmaps(docs: DataFrame, doc: str, text: str, min_chars: int) -> DataFrame:
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc).alias("id"), F.col(text).alias("text")
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("own")
     )
     bitmaps = dropped_line_bitmaps(docs, doc, text, min_chars)
-    return rows.join(bitmaps, rows["id"].eqNullSafe(bitmaps["doc"]), "left")
+    return rows.join(bitmaps, rows["id"].eqNullSafe(bitmaps["doc"]) & (F.col("own") == F.col("version")), "left")
 
 
 def drop_repeated_lines(

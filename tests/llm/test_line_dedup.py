@@ -49,3 +49,9 @@ def test_null_ids_repeated_ids_and_empty_table(spark):
     kept = line_dedup.drop_repeated_lines(docs).collect()
     assert sum(line in (r["text"] or "") for r in kept) == 1 and next(r for r in kept if r["doc_id"] is None)["text"] == line
     assert line_dedup.drop_repeated_lines(docs.where(F.lit(False))).count() == 0
+
+
+def test_a_repeated_id_does_not_cost_another_text_its_lines(spark):
+    shared, own = "a line of two documents", "a line that stands nowhere else"
+    docs = spark.createDataFrame([(1, shared), (2, f"{shared}\nrest of it all"), (2, f"{own}\nand another one")], "doc_id long, text string")
+    assert {r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == {shared, "rest of it all", f"{own}\nand another one"}
