@@ -224,7 +224,7 @@ def _group_links(docs: DataFrame, groups: DataFrame, n: int, percent: int) -> Da
     sizes = groups.groupBy("grp").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = groups.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
     texts = docs.join(checkpointed(placed), "doc")
-    part = F.concat_ws("/", "grp", "block").alias("part")
+    part = F.concat_ws("/", F.col("grp").cast("string"), "block").alias("part")
     large = placed.where("blocks > 1")
     if large.isEmpty():
         return _links(texts.select(part, "doc", F.lit(True).alias("probe"), "text"), n, percent)
@@ -284,10 +284,16 @@ def similar_classes(docs: DataFrame, doc: str = "doc_id", text: str = "text", n:
 
 
 def keep_one_of_each_class(docs: DataFrame, doc: str = "doc_id", text: str = "text", n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The input rows without near copies: of each class the row with the smallest id stays, as does any null id."""
-    first = similar_classes(docs, doc, text, n, percent).where("doc = component_id").select("doc").distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc).alias("id"))
-    kept = rows.join(first, rows["id"] == first["doc"], "left_semi").dropDuplicates(["id"]).union(rows.where("id is null"))
+    """The input rows without near copies: of each class the row with the smallest id stays, as does any null id.
+
+    Rows that repeat an id are classed by their own texts, so only near copies remove each other; of rows
+    equal in id and text one stays.
+    """
+    key = F.when(F.col(doc).isNotNull(), F.struct(F.col(doc).alias("id"), F.xxhash64(text).alias("version")))
+    classes = similar_classes(docs.select(key.alias("key"), F.col(text).alias("text")), "key", "text", n, percent)
+    first = classes.where("doc = component_id").select("doc").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    kept = rows.join(first, rows["key"] == first["doc"], "left_semi").dropDuplicates(["key"]).union(rows.where("key is null"))
     return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 

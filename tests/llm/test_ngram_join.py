@@ -107,3 +107,10 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id as a", "id - 1 as b").union(spark.range(1000, 1002).selectExpr("id", "1000L"))
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
+
+
+def test_unrelated_texts_under_one_id_both_stay(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(3, first), (3, second), (3, second), (5, first), (1, f"{second} more")]
+    kept = ngram_join.keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, f"{second} more"), (3, first)]
