@@ -41,10 +41,10 @@ class WordIds:
     The cache is emptied when it holds ``CACHED_WORDS``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, settings: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.whole = Tokenizer.from_file(path)
+        self.whole = Tokenizer.from_str(settings)
         self.letters = Tokenizer(self.whole.model)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -99,22 +99,23 @@ class WordIds:
 
 
 @lru_cache(1)
-def _word_ids(path: str) -> WordIds:
+def _word_ids(settings: str) -> WordIds:
     """One encoder for all tasks of a Python worker, so that they share its tokenizer and word cache."""
-    return WordIds(path)
+    return WordIds(settings)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, doc: str, text: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, settings: str, doc: str, text: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut every document's ids, closed by ``END_ID``, into pieces of at most ``capacity``.
 
-    Returns ``doc``, ``piece`` (from 0), ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit).
+    ``settings`` is the tokenizer's file as text; tasks get it from Spark. Returns ``doc``, ``piece`` (from 0), ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit).
     A null or empty text is the end id alone.
     """
     ensure_workers_import(docs.sparkSession)
     kind = docs.schema[doc].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(settings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_ids(tokenizer)
+        encode = _word_ids(shared.value)
         for batch in sliced(batches, "text"):
             ids, counts = encode(batch.column(1))
             ends = np.cumsum(counts)
@@ -210,28 +211,27 @@ def pack(pieces: DataFrame, order: list[str], length: str = "length", capacity:
     return ranked.mapInArrow(place, schema)
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_settings(folder: str | None = None) -> str:
+    """The word tokenizer's settings from ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
 
 
 def pack_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
-    """The pieces of ``token_pieces``, ids included, each with its place in the packed sequences.
+    """The pieces of ``token_pieces``, ids included, each with ``ids_crc32`` and its place in the packed sequences.
 
     A sequence is the ``ids`` of its ``sequence_id`` put together by ``offset``. Only lengths and
     checksums are sorted for packing; the ids are written once and joined to their places. Rows that
     repeat an id are packed as documents of their own.
     """
-    cut = token_pieces(docs, tokenizer_path(folder), doc, text)
+    cut = token_pieces(docs, tokenizer_settings(folder), doc, text)
     pieces = checkpointed(cut.withColumn("_row", F.monotonically_increasing_id()))
-    lengths = pieces.select("_row", "doc", "piece", "length", F.crc32("ids").alias("_sum"))
-    places = pack(checkpointed(lengths), ["doc", "piece", "_sum"]).select("_row", "sequence_id", "offset")
+    lengths = pieces.select("_row", "doc", "piece", "length", F.crc32("ids").alias("ids_crc32"))
+    places = pack(checkpointed(lengths), ["doc", "piece", "ids_crc32"]).select("_row", "ids_crc32", "sequence_id", "offset")
     return pieces.join(places, "_row").drop("_row").withColumnRenamed("doc", doc)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with a checksum of their ids and their place in the packed sequences."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack_documents(docs).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    return pack_documents(docs).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -13,9 +13,9 @@ from tests.llm.made_up import DOCUMENTS, documents
 def test_word_ids_equal_the_tokenizer(spark, odd):
     texts = [r[1] for r in documents(n=200)]
     texts += [r["text"] for r in spark.read.parquet(f"{odd}/documents.parquet").limit(300).collect()]
-    path = packing.tokenizer_path()
-    ids, counts = packing.WordIds(path)(pa.array(texts))
-    plain = [e.ids for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    settings = packing.tokenizer_settings()
+    ids, counts = packing.WordIds(settings)(pa.array(texts))
+    plain = [e.ids for e in Tokenizer.from_str(settings).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert counts.tolist() == [len(x) for x in plain]
     assert ids.tolist() == [i for x in plain for i in x]
 
@@ -24,7 +24,7 @@ def test_pieces_rebuild_the_documents_and_sequences_have_no_holes(spark):
     rows = documents(n=200)
     docs = spark.createDataFrame(rows, DOCUMENTS)
     got = packing.pack_documents(docs).collect()
-    whole = Tokenizer.from_file(packing.tokenizer_path())
+    whole = Tokenizer.from_str(packing.tokenizer_settings())
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
         pieces[r["doc_id"]].append(r)
@@ -51,7 +51,7 @@ def test_sequences_hold_the_ids_of_every_row(spark):
     for r in packing.pack_documents(spark.createDataFrame(rows, DOCUMENTS)).collect():
         sequences[r["sequence_id"]][r["offset"]] = r["ids"]
     ids = [i for s in sequences.values() for _, x in sorted(s.items()) for i in np.frombuffer(x, "<u4").tolist()]
-    whole = Tokenizer.from_file(packing.tokenizer_path())
+    whole = Tokenizer.from_str(packing.tokenizer_settings())
     want = [i for _, text, *_ in rows for i in [*whole.encode(text or "", add_special_tokens=False).ids, 1]]
     assert sorted(ids) == sorted(want)
 
