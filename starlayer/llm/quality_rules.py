@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlayer.llm.text_columns import WHITE, let, words
 
-# Frequent function words of English, French, German and Spanish prose, in lower case.
+# Frequent function words of English, French, German and Spanish prose, in lower case, and those languages' codes.
 STOP_WORDS = (
     "the", "be", "to", "of", "and", "that", "have", "with", "is", "in", "for", "was",
     "le", "la", "les", "de", "des", "et", "est", "dans", "un", "une", "que", "pour",
@@ -22,20 +22,27 @@ STOP_WORDS = (
 )
 
 
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
+
 class Rule(NamedTuple):
-    """A text passes when ``low <= part / whole <= high``; a bound of None is open."""
+    """A text passes when ``low <= part / whole <= high``; a bound of None is open.
+
+    A rule with ``languages`` judges texts in those alone, and none whose language is not known.
+    """
 
     name: str
     part: str
     whole: str
     low: float | None
     high: float | None
+    languages: tuple[str, ...] | None = None
 
 
 RULES = (
     Rule("word_length", "word_chars", "n_words", 2.0, 15.0),
     Rule("symbols", "n_symbols", "n_words", None, 0.1),
-    Rule("stop_words", "n_stop_words", "n_words", 0.05, None),
+    Rule("stop_words", "n_stop_words", "n_words", 0.05, None, STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "dup_line_chars", "word_chars", None, 0.3),
 )
 
@@ -93,7 +100,7 @@ def _counts(text: Column, ws: Column) -> Column:
     ))
 
 
-def _judged(m: Column, rules) -> Column:
+def _judged(m: Column, rules, lang: Column) -> Column:
     broken = []
     for r in rules:
         ok = F.lit(True)
@@ -101,38 +108,44 @@ def _judged(m: Column, rules) -> Column:
             ok = ok & (m[r.part] >= r.low * m[r.whole])
         if r.high is not None:
             ok = ok & (m[r.part] <= r.high * m[r.whole])
-        broken.append(F.when(~ok, F.lit(r.name)))
+        judged = F.lit(True) if r.languages is None else F.coalesce(lang.isin(*r.languages), F.lit(False))
+        broken.append(F.when(judged & ~ok, F.lit(r.name)))
     base = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
     return F.struct(
         m.alias("counts"), base.alias("base_failed"), F.array_compact(F.array(*broken)).alias("failed_rules")
     )
 
 
-def verdict(text: Column, rules=RULES) -> Column:
+def _language(docs: DataFrame, lang: str) -> Column:
+    return F.col(lang) if lang in docs.columns else F.lit(None).cast("string")
+
+
+def verdict(text: Column, lang: Column, rules=RULES) -> Column:
     """One expression for a text's ``counts``, ``base_failed`` and ``failed_rules``.
 
     Words and counts are bound once inside it, so it may stand in a filter as well as in a projection.
     """
     text = F.coalesce(text, F.lit(""))
-    return let(words(text), lambda ws: let(_counts(text, ws), lambda m: _judged(m, rules)))
+    return let(words(text), lambda ws: let(_counts(text, ws), lambda m: _judged(m, rules, lang)))
 
 
-def quality_verdicts(docs: DataFrame, doc: str = "doc_id", text: str = "text", rules=RULES) -> DataFrame:
+def quality_verdicts(docs: DataFrame, doc: str = "doc_id", text: str = "text", lang: str = "lang", rules=RULES) -> DataFrame:
     """Measure every text and judge it: ``base_failed`` for short or repetitive texts, ``kept`` for those that pass all.
 
     Returns per input row the id, the counts, ``base_failed``, ``failed_rules`` (names of the table's
     rules that the text breaks) and ``kept``. A null, empty or blank text has no words, so it fails the
-    base test. Repeated rows are judged alike; an empty table gives an empty one.
+    base test. Repeated rows are judged alike; an empty table gives an empty one. Where ``lang`` is null or no
+    column, rules for certain languages do not apply.
     """
     v = F.col("_v")
-    return docs.select(F.col(doc), verdict(F.col(text), rules).alias("_v")).select(
+    return docs.select(F.col(doc), verdict(F.col(text), _language(docs, lang), rules).alias("_v")).select(
         doc, "_v.counts.*", "_v.base_failed", "_v.failed_rules", (~v["base_failed"] & (F.size(v["failed_rules"]) == 0)).alias("kept")
     )
 
 
-def keep_good_texts(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
+def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang", rules=RULES) -> DataFrame:
     """The rows whose text passes the base test and every rule, unchanged."""
-    passed = let(verdict(F.col(text), rules), lambda v: ~v["base_failed"] & (F.size(v["failed_rules"]) == 0))
+    passed = let(verdict(F.col(text), _language(docs, lang), rules), lambda v: ~v["base_failed"] & (F.size(v["failed_rules"]) == 0))
     return docs.where(passed)
 
 

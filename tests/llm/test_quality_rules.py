@@ -44,3 +44,10 @@ def test_stage_keeps_columns_and_an_empty_table(spark):
     docs = spark.createDataFrame(documents(), DOCUMENTS)
     assert quality_rules.keep_good_texts(docs).columns == docs.columns
     assert quality_rules.keep_good_texts(docs.limit(0)).count() == 0
+
+
+def test_stop_words_are_judged_in_languages_of_the_list_only(spark):
+    text = " ".join(f"слово{i} и" if i % 9 else "мысль" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["failed_rules"] for r in quality_rules.quality_verdicts(docs).collect()} == {1: [], 2: ["stop_words"], 3: []}
+    assert quality_rules.keep_good_texts(docs).count() == 2 and quality_rules.keep_good_texts(docs.drop("lang")).count() == 3
