@@ -5,7 +5,8 @@ smallest hash inside it, so equal windows have equal anchors wherever they stand
 windows mostly share theirs. Documents first meet on anchors alone: one small row for a run of
 windows. Only runs whose anchor occurs again send their content, to be compared window by window,
 one anchor at a time. An anchor with very many occurrences is split over salts by document; windows
-not settled within a salt meet once more by their own hash.
+not settled within a salt meet once more by their own hash. The few anchors that hold a large share of
+all runs are known to every task, so that their runs are spread before they meet the counts as well.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlayer.config import ensure_workers_import
+from starlayer.config import checkpointed, ensure_workers_import
 from starlayer.llm.arrays import Texts, byte_window_hashes, owners, sliced, window_hashes, window_minima
 
 SALT_ROWS = 10_000
+HOT_ANCHORS = 10_000  # at most so many anchors hold one in HOT_ANCHORS of the repeated runs each
 _CHUNK = 1 << 16
 _BATCH = 1 << 20
 _SLICE = 1 << 20
@@ -206,11 +208,17 @@ def with_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
     docs = docs.select("doc", F.xxhash64("text").alias("version"), "text")
     runs = _runs(docs, rule).where("doc is not null")
     ends = [F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n_runs")]
-    again = runs.groupBy("anchor").agg(*ends).where("low < high" if rule.earlier else "n_runs > 1")
+    again = checkpointed(runs.groupBy("anchor").agg(*ends).where("low < high" if rule.earlier else "n_runs > 1").select("anchor", "n_runs"))
     salts = F.ceil(F.col("n_runs") / SALT_ROWS).cast("int")
     salt = F.when(salts > 1, F.pmod(F.xxhash64("doc", "start"), salts)).otherwise(-1).cast("int").alias("salt")
     run = F.struct("start", "n", "anchor", salt)
-    marks = runs.join(again, "anchor").groupBy("doc", "version").agg(F.collect_set(run).alias("runs"))
+    total = again.agg(F.sum("n_runs")).first()[0] or 0
+    often = (salts > 1) & (F.col("n_runs") * HOT_ANCHORS >= total)
+    hot = F.broadcast(again.where(often).select("anchor", salts.alias("spread")))
+    place = F.coalesce(F.pmod(F.xxhash64("doc", "start"), "spread"), F.lit(0)).cast("int")
+    runs = runs.join(hot, "anchor", "left").withColumn("place", place)
+    places = F.explode(F.sequence(F.lit(0), F.when(often, salts - 1).otherwise(0))).alias("place")
+    marks = runs.join(again.select("anchor", "n_runs", places), ["anchor", "place"]).groupBy("doc", "version").agg(F.collect_set(run).alias("runs"))
     # Both joins read one shuffle of the texts.
     marked = docs.join(marks, ["doc", "version"], "left").select("doc", "version", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), F.coalesce("runs", F.array().cast(marks.schema["runs"].dataType)).alias("runs"))
     found = _compared(_contents(marked, rule), rule)

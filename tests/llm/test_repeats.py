@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -30,12 +31,12 @@ def passages(rows, window=50):
 
 def stretches(rows, window=400):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
-    often = Counter(t[i : i + window] for t in texts.values() for i in range(len(t) - window + 1))
+    often = Counter(hash(t[i : i + window]) for t in texts.values() for i in range(len(t) - window + 1))
     out = {}
     for doc, t in texts.items():
         gone = [False] * len(t)
         for i in range(len(t) - window + 1):
-            if often[t[i : i + window]] > 1:
+            if often[hash(t[i : i + window])] > 1:
                 gone[i : i + window] = [True] * window
         out[doc] = (len(t), sum(gone), merged(gone), bytes(c for c, g in zip(t, gone) if not g))
     return out
@@ -61,6 +62,13 @@ def test_bytes_equal_brute_force(spark, monkeypatch, salt_rows):
     assert {r["doc"]: (r["n_bytes"], r["n_removed"], len(r["spans"]), bytes(r["kept"])) for r in got} == want
 
 
+def test_byte_report_equals_brute_force_on_whole_documents(spark, sf001):
+    rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
+    want = {d: (n, k, s, hashlib.sha256(kept).hexdigest()) for d, (n, k, s, kept) in stretches(rows).items()}
+    assert sum(k > 0 for _, k, _, _ in want.values()) > 100
+    assert {r[0]: tuple(r[1:]) for r in byte_dedup.byte_dedup_report(spark, sf001).collect()} == want
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     text = " ".join(f"word{i}" for i in range(90))
     docs = spark.createDataFrame([(None, text), (2, text), (2, text), (2, "short"), (5, text)], "doc_id long, text string")
