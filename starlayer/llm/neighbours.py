@@ -76,7 +76,7 @@ class Router:
             return
         graph = neighbour_graph(sample, k)
         part = balanced_parts(sample, graph, n_parts)
-        x, y = self._inputs(sample), np.eye(n_parts)[part]
+        x, y = self.inputs(sample), np.eye(n_parts)[part]
         speed = np.zeros_like(self.weights)
         for _ in range(steps):
             speed = 0.9 * speed + x.T @ (y - self._probabilities(x)) / len(x)
@@ -87,7 +87,7 @@ class Router:
         found = np.take_along_axis(place, ranked[:, 0][graph], axis=1)
         self.visits = int(np.quantile(found, recall, method="higher")) + 1
 
-    def _inputs(self, vectors: np.ndarray) -> np.ndarray:
+    def inputs(self, vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([vectors * (np.sqrt(vectors.shape[1]) / self.scale), np.ones(len(vectors))])
 
     def _probabilities(self, x: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ class Router:
 
     def order(self, vectors: np.ndarray) -> np.ndarray:
         """Parts of each vector, most probable first."""
-        return np.argsort(-(self._inputs(vectors) @ self.weights), axis=1, kind="stable")
+        return np.argsort(-(self.inputs(vectors) @ self.weights), axis=1, kind="stable")
 
 
 def nearest(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -152,17 +152,23 @@ def search(
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = router.order(_matrix(batch.column(1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(parts.astype(np.int32)), pa.list_(pa.int32()))], ["id", "v", "parts"])
-
-    filed = checkpointed(rows.mapInArrow(file, "id long, v array<double>, parts array<int>"))
-    asked = filed.where(is_query)
-    sizes = {r[0]: r[1] for r in filed.groupBy(F.col("parts")[0]).count().collect()}  # one row per part
-    # A query goes on to further parts until those it visits hold enough candidates.
-    size_map = F.create_map(*[F.lit(x) for p in range(router.n_parts) for x in (p, sizes.get(p, 0))])
-    held = F.transform(F.sequence(F.lit(1), F.size("parts")), lambda i: F.aggregate(F.slice("parts", 1, i), F.lit(0), lambda a, p: a + F.element_at(size_map, p).cast("int")))
-    visits = F.greatest(F.lit(router.visits), F.size(F.filter(held, lambda h: h <= 2 * k)) + 1)
-    routed = checkpointed(asked.select("id", "v", F.explode(F.slice("parts", F.lit(1), visits)).alias("part")))
+            part = (router.inputs(_matrix(batch.column(1))) @ router.weights).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part.astype(np.int32))], ["id", "v", "part"])
+
+    filed = checkpointed(rows.mapInArrow(file, "id long, v array<double>, part int"))
+    sizes = {r[0]: r[1] for r in filed.groupBy("part").count().collect()}  # one row per part
+    held = np.array([sizes.get(p, 0) for p in range(router.n_parts)])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = router.order(_matrix(batch.column(1)))
+            # A query goes on to further parts until those it visits hold enough candidates.
+            before = np.cumsum(held[order], axis=1) - held[order]
+            query, place = np.nonzero((np.arange(router.n_parts) < router.visits) | (before <= 2 * k))
+            both = [c.take(pa.array(query)) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([*both, pa.array(order[query, place].astype(np.int32))], ["id", "v", "part"])
+
+    routed = checkpointed(filed.where(is_query).select("id", "v").mapInArrow(route, "id long, v array<double>, part int"))
     askers = {r[0]: r[1] for r in routed.groupBy("part").count().collect()}
     grid = spark.createDataFrame(
         [(p, -(-sizes.get(p, 0) // BLOCK), -(-askers.get(p, 0) // BLOCK)) for p in range(router.n_parts)], "part int, blocks int, q_blocks int"
@@ -174,7 +180,7 @@ def search(
         cells = df.join(grid, "part").select("part", mine.alias(own), every.alias(other), "id", "v", F.lit(query).alias("query"))
         return cells.select("part", "blocks", "q_blocks", "id", "v", "query")
 
-    stored = spread(filed.select("id", "v", F.col("parts")[0].alias("part")), "blocks", "q_blocks", False)
+    stored = spread(filed, "blocks", "q_blocks", False)
     cells = stored.unionByName(spread(routed, "q_blocks", "blocks", True))
 
     def compare(cell: pa.Table) -> pa.Table:

@@ -52,3 +52,12 @@ def test_parts_are_balanced():
     sample = np.random.default_rng(1).normal(size=(600, 8))
     part = neighbours.balanced_parts(sample, neighbours.neighbour_graph(sample, 10), 7)
     assert np.bincount(part).max() <= 1.1 * 600 / 7 + 2
+
+
+def test_a_stored_vector_has_one_part_however_many_there_are(spark, monkeypatch):
+    saved, keep = [], neighbours.checkpointed
+    monkeypatch.setattr(neighbours, "checkpointed", lambda df: saved.append(df.dtypes) or keep(df))
+    rng = np.random.default_rng(2)
+    rows = [(i, v) for i, v in enumerate(rng.normal(size=(3000, 4)).tolist())]
+    neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 20 = 0")
+    assert saved == [[("id", "bigint"), ("v", "array<double>"), ("part", "int")]] * 2
