@@ -174,8 +174,8 @@ def score_texts(
 ) -> DataFrame:
     """Per row ``doc``, ``quality`` and ``civility`` (0 to 1) and ``kept``, set when both reach one half.
 
-    The labellers' accuracies rest on the votes of all texts; the scorers are fitted on about ``sample``
-    texts chosen by a hash of their content. ``annotations`` (``doc``, ``quality`` and ``toxic``, 0 or 1 or null)
+    The labellers' accuracies rest on the votes of all texts; the scorers are fitted on at most about ``sample``
+    different texts chosen by a hash of their content, however many copies they have. ``annotations`` (``doc``, ``quality`` and ``toxic``, 0 or 1 or null)
     may cover any documents; about ``sample`` of them are used as well. A null or empty text has no features: it gets the
     intercept's score and is not kept. Repeated rows score alike; an empty table gives no rows.
     """
@@ -224,22 +224,23 @@ def score_texts(
 
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample / max(total, 1))
     # At most about ``sample`` annotations are left, so this side is small whatever the corpus.
-    joined = docs.join(F.broadcast(known), F.col("doc") == F.col("known"), "left")
-    learned = joined.where(share | F.col("known").isNotNull()).select("text", "good", "toxic").mapInArrow(describe, "features binary, quality double, civility double, annotated boolean").toArrow()
+    joined = docs.join(F.broadcast(known), F.col("doc") == F.col("known"), "left").where(share | F.col("known").isNotNull())
+    # All copies of a text are drawn together; only one of them is sent on.
+    drawn = joined.groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).agg(*[F.max(c).alias(c) for c in ("text", "good", "toxic")])
+    learned = drawn.select("text", "good", "toxic").mapInArrow(describe, "features binary, quality double, civility double, annotated boolean").toArrow()
     parts = [np.frombuffer(f, np.int32) for f in learned["features"].to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
     features = np.concatenate([np.empty(0, np.int32), *parts])
-    # Insults in words that no labeller knows pass for civil, so civility is learned from annotated texts if any.
+    good, civil = (learned[name].to_numpy() for name in ("quality", "civility"))
     said = learned["annotated"].to_numpy(zero_copy_only=False)
-    only = said if said.any() else ~said
-    fits = {"quality": (fit_scorer, np.ones(len(said), bool)), "civility": (fit_rare_signs, only)}
-    weights = docs.sparkSession.sparkContext.broadcast(
-        [
-            fit(features[np.repeat(rows, np.diff(first))], np.append(0, np.cumsum(np.diff(first)[rows])), learned[name].to_numpy()[rows])
-            .astype(np.float32)
-            for name, (fit, rows) in fits.items()
-        ]
-    )
+    if said.any():
+        # Insults in words that no labeller knows pass for civil. What the annotated texts teach about
+        # words is one more vote on the others, whose posteriors then count as well.
+        part = features[np.repeat(said, np.diff(first))], np.append(0, np.cumsum(np.diff(first)[said]))
+        taught = fit_rare_signs(*part, civil[said])
+        civil = np.where(~said & (_per_text(taught[features], first) + taught[-1] < 0), np.minimum(civil, 1 - ANNOTATED), civil)
+    fits = fit_scorer(features, first, good), fit_rare_signs(features, first, civil)
+    weights = docs.sparkSession.sparkContext.broadcast([w.astype(np.float32) for w in fits])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):

@@ -17,6 +17,23 @@ def test_scores_agree_with_held_out_labels(spark, sf001):
     assert clean >= 0.97 and toxic <= 0.1 and poor <= 0.1, (clean, toxic, poor)
 
 
+def test_heuristics_alone_leave_clean_texts_alone(spark, sf001):
+    path = f"{sf001}/../sf0.1"
+    docs, labels = (spark.read.parquet(f"{path}/{name}.parquet") for name in ("documents", "labels"))
+    rows = labels.join(quality_model.score_texts(docs).select("doc", "kept"), F.col("doc") == F.col("doc_id")).collect()
+    clean = np.mean([r["kept"] for r in rows if r["quality"] == 1 and r["toxic"] == 0])
+    toxic = np.mean([r["kept"] for r in rows if r["toxic"] == 1])
+    assert clean >= 0.97 and toxic <= 0.4, (clean, toxic)
+
+
+def test_copies_of_a_drawn_text_do_not_fill_the_sample(spark, monkeypatch):
+    seen, fit = [], quality_model.fit_scorer
+    monkeypatch.setattr(quality_model, "fit_scorer", lambda f, first, labels: seen.append(len(labels)) or fit(f, first, labels))
+    docs = spark.range(9000).selectExpr("id as doc_id", "if(id % 3 = 0, 'one text with many copies', concat('text ', id div 40)) as text")
+    quality_model.score_texts(docs, sample=4500)
+    assert 0 < seen[0] <= 226
+
+
 def test_label_model_recovers_accuracies():
     rng = np.random.default_rng(0)
     truth = rng.random(20_000) < 0.7
