@@ -13,6 +13,8 @@ BROADCAST_ROWS_KEY = "spark.starlayer.broadcastMaxRows"
 # A dimension (or any lookup side) is broadcast only when its exact row count is at or below
 # this bound; above it the join falls back to a shuffle join with AQE skew handling.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# A member of a dimension with longer text counts as several rows.
+BROADCAST_ROW_BYTES = 128
 
 
 def warehouse_dir(spark: SparkSession) -> str:

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.config import broadcast_max_rows
+from starlayer.config import BROADCAST_ROW_BYTES, broadcast_max_rows
 from starlayer.operators.keys import dense_keys
 
 ATTRIBUTE = "attribute"
@@ -68,8 +68,9 @@ def build_dimension(df: DataFrame, attr: str) -> DataFrame:
 
 
 def dimension_sizes(keyed: DataFrame) -> dict[str, int]:
-    """Exact member count per attribute (one small aggregate; decides broadcast eligibility)."""
-    return {r[ATTRIBUTE]: r["n"] for r in keyed.groupBy(ATTRIBUTE).agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Members per attribute, long ones counted as several, so that a bound on them bounds their bytes too."""
+    wide = F.ceil(F.coalesce(F.octet_length(MEMBER), F.lit(0)) / BROADCAST_ROW_BYTES)
+    return {r[ATTRIBUTE]: r["n"] for r in keyed.groupBy(ATTRIBUTE).agg(F.sum(F.greatest(wide, F.lit(1))).alias("n")).collect()}
 
 
 def lookup_keys(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,21 +86,26 @@ def _unanswered(outcomes: DataFrame) -> DataFrame:
 
 
 def request_to_bronze(
-    spark: SparkSession, months: list[tuple[int, int]], root: str, request: dict | None = None, **service
+    spark: SparkSession,
+    months: list[tuple[int, int]],
+    root: str,
+    request: dict | None = None,
+    fetch: Callable[..., DataFrame] = fetch_months,
+    **service,
 ) -> DataFrame:
     """Ask for every month, then replace bronze with the records of each month's latest valid response.
 
     A month whose responses are all unusable is asked for once more; if that fails too it is listed in
     ``<root>/failed_months`` and the others go on. Every response is kept in a folder of the run. A run
-    without any record leaves the previous bronze as it was. ``service`` goes to :func:`fetch_months`.
+    without any record leaves the previous bronze as it was. ``service`` goes to ``fetch``, which takes the
+    arguments of :func:`fetch_months`, appends all responses to its landing folder and returns what is there.
     """
     landing = f"{root}/responses/{new_run_id()}"
     requests = {f"{y:04d}-{m:02d}": json.dumps(month_request(request or export_request(), y, m)) for y, m in months}
-    responses = fetch_months(spark, months, landing, requests=requests, **service)
-    if service.get("replay") is None:
-        again = [tuple(r) for r in _unanswered(classify_responses(responses)).collect()]  # months of a calendar
-        if again:
-            responses = fetch_months(spark, again, landing, requests=requests, **service)
+    responses = fetch(spark, months, landing, requests=requests, **service)
+    again = [tuple(r) for r in _unanswered(classify_responses(responses)).collect()]  # months of a calendar
+    if again:
+        responses = fetch(spark, again, landing, requests=requests, **service)
     shape = land_bronze(spark, responses, root, per=tuple(MONTH))
     outcomes = read_layer(spark, f"{root}/validation")
     failed = read_layer(spark, write_layer(_unanswered(outcomes), f"{root}/failed_months"))

@@ -45,7 +45,8 @@ def maintain_monthly_totals(spark: SparkSession, source_dir: str, pattern: str,
         session = batch.sparkSession
         path = f"{landed}/batch={batch_id}"
         exports = batch.filter((F.col("flow") == 1) & on_time()).select(*columns)
-        exports.write.mode("overwrite").partitionBy("coAno", "coMes").parquet(path)
+        # Months are gathered first, so that a task writes few of them; a large month is split.
+        exports.hint("rebalance", "coAno", "coMes").write.mode("overwrite").partitionBy("coAno", "coMes").parquet(path)
         months = session.read.schema(exports.schema).parquet(path).select("coAno", "coMes").distinct().collect()
         if months:
             touched = F.lit(False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import email.message
 import http.client
 import io
@@ -14,7 +15,7 @@ import uuid
 import pytest
 
 from starlayer.plans.exports import export_request
-from starlayer.plans.fetch import fetch_months
+from starlayer.plans.fetch import fetch_months, request_to_bronze, with_ids
 from starlayer.plans.responses import land_bronze, responses_to_bronze
 from starlayer.sources import service
 from tests.compare import assert_rows_equal
@@ -87,3 +88,27 @@ def test_a_replay_ends_in_the_same_bronze(spark, odd, scratch):
     assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], context="bronze")
     with pytest.raises(FileNotFoundError, match="1999-01"):
         fetch_months(spark, [*months, (1999, 1)], f"{root}/other", replay=saved)
+
+
+def test_a_failed_month_is_asked_for_once_more(spark, scratch):
+    """The made-up service breaks off for two months at first; one of them answers the second time."""
+    good = json.dumps({"data": {"list": [{"coAno": "2023", "vlFob": 5}]}})
+    answers = {(2023, 1): [(200, good)], (2023, 2): [(500, "no"), (200, good)], (2023, 3): [(200, good[:20]), (200, "{}")]}
+    asked = []
+
+    def fetch(session, months, landing, requests):
+        asked.append(sorted(months))
+        rows = []
+        for y, m in months:
+            status, body = answers[y, m][len(asked) - 1]
+            at = dt.datetime(2024, 1, len(asked), tzinfo=dt.timezone.utc)
+            rows.append((y, m, 1, at, status, "application/json", body, requests[f"{y}-{m:02d}"], None))
+        replies = with_ids(session.createDataFrame(rows, service.RESPONSE_SCHEMA))
+        replies.write.mode("append").partitionBy("requested_year", "requested_month").parquet(landing)
+        return session.read.parquet(landing)
+
+    root = f"{scratch}/again-{uuid.uuid4().hex}"
+    records = request_to_bronze(spark, list(answers), root, fetch=fetch).collect()
+    assert asked == [[(2023, 1), (2023, 2), (2023, 3)], [(2023, 2), (2023, 3)]]
+    assert sorted((r["requested_month"], r["vlFob"]) for r in records) == [(1, "5"), (2, "5")]
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/failed_months").collect()] == [(2023, 3)]
