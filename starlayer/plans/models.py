@@ -26,6 +26,7 @@ from starlayer.operators.stats import line_fit
 from starlayer.plans.lines import export_span, exports_of, heading, unit_value
 from starlayer.sources.tables import read_layer
 
+SERIES = ["heading", "noPaispt"]
 log = logging.getLogger(__name__)
 
 
@@ -100,20 +101,19 @@ def destination_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6,
     )
 
 
-def _months_ahead(monthly: DataFrame, lo: Column, hi: Column, horizon: int) -> DataFrame:
+def months_ahead(monthly: DataFrame, keys: list[str], lo: Column, hi: Column, horizon: int) -> DataFrame:
     """Forecast ``horizon`` months after month ``hi`` from monthly values ``y`` of months ``lo`` to ``hi``.
 
-    Per series (heading, destination), with missing months as zero: a multiplicative calendar-month
+    Per series (``keys``), with missing months as zero: a multiplicative calendar-month
     profile, a deseasonalised level (mean of the last twelve months) and a deseasonalised linear
     trend. The forecast is ``max(0, level + trend * (h + 5.5)) * profile(month)``, h months ahead.
     """
-    series = monthly.select("heading", "noPaispt").distinct()
+    series = monthly.select(*keys).distinct()
     # One row per series and month of the period: bounded by the calendar, not by the lines.
     grid = series.select("*", F.explode(F.sequence(lo, hi)).alias("_m"))
-    filled = join_on(grid, monthly, ["heading", "noPaispt", "_m"], "left").fillna(0.0, ["y"]).withColumn(
+    filled = join_on(grid, monthly, [*keys, "_m"], "left").fillna(0.0, ["y"]).withColumn(
         "cal", index_month(F.col("_m"))
     )
-    keys = ["heading", "noPaispt"]
     overall = F.avg("y").over(Window.partitionBy(*keys))
     month_mean = F.avg("y").over(Window.partitionBy(*keys, "cal"))
     prof = filled.withColumn("profile", F.when(overall > 0, month_mean / overall).otherwise(F.lit(1.0)))
@@ -139,7 +139,7 @@ def monthly_export_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     """Next ``horizon`` months of export value per heading and destination, by profile, level and trend."""
     monthly = _monthly_value(exports_of(spark, data_dir, "coAno", "coMes", "coNcm", "noPaispt", "vlFob"))
     lo, hi = export_span(spark, data_dir, month_index(F.col("coAno"), F.col("coMes")))
-    ahead = _months_ahead(monthly.select("heading", "noPaispt", "_m", F.col("fob").cast("double").alias("y")), lo, hi, horizon)
+    ahead = months_ahead(monthly.select(*SERIES, "_m", F.col("fob").cast("double").alias("y")), SERIES, lo, hi, horizon)
     return ahead.select(
         "heading", "noPaispt", index_year(F.col("_m")).alias("year"), index_month(F.col("_m")).alias("month"),
         F.col("h").cast("int").alias("horizon"), "forecast_fob",
@@ -156,7 +156,7 @@ def export_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = checkpointed(_monthly_value(exports))
     lo, last = export_span(spark, data_dir, month_index(F.col("coAno"), F.col("coMes")))
     known = monthly.filter(F.col("_m") <= last - 12).select("heading", "noPaispt", "_m", F.col("fob").cast("double").alias("y"))
-    ahead = _months_ahead(known, lo, last - 12, 12)
+    ahead = months_ahead(known, SERIES, lo, last - 12, 12)
     keys = ["heading", "noPaispt", "_m"]
     year_ago = monthly.select("heading", "noPaispt", (F.col("_m") + 12).alias("_m"), F.col("fob").alias("naive_fob"))
     beside = join_on(join_on(ahead, monthly.withColumnRenamed("fob", "actual_fob"), keys, "left"), year_ago, keys, "left")
