@@ -121,12 +121,12 @@ def months_ahead(monthly: DataFrame, keys: list[str], lo: Column, hi: Column, ho
     fit = line_fit(deseason.withColumn("t", F.col("_m").cast("double")), keys, "t", "d").select(
         *keys, F.coalesce("slope", F.lit(0.0)).alias("trend")
     )
-    level = deseason.filter(F.col("_m") > hi - 12).groupBy(*keys).agg(F.avg("d").alias("level"))
+    level = deseason.filter(F.col("_m") > hi - 12).groupBy(*keys).agg(F.avg("d").alias("_level"))
     profiles = prof.select(*keys, "cal", "profile").distinct()
-    ahead = join_on(level, fit, keys).select(*keys, "level", "trend", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    ahead = join_on(level, fit, keys).select(*keys, "_level", "trend", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     ahead = ahead.withColumn("_m", hi + F.col("h")).withColumn("cal", index_month(F.col("_m")))
     out = join_on(ahead, profiles, [*keys, "cal"], "left")
-    forecast = F.greatest(F.lit(0.0), F.col("level") + F.col("trend") * (F.col("h") + 5.5)) * F.coalesce("profile", F.lit(1.0))
+    forecast = F.greatest(F.lit(0.0), F.col("_level") + F.col("trend") * (F.col("h") + 5.5)) * F.coalesce("profile", F.lit(1.0))
     return out.select(*keys, "_m", "h", forecast.alias("forecast_fob"))
 
 
