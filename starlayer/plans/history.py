@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.config import job_root
@@ -68,28 +68,31 @@ def export_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.withColumn("price_index", F.when(unbroken, chained))
 
 
-def export_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month in which each destination's exports shifted most to a lasting new level.
+def month_by_month(monthly: DataFrame, country: str, lo: Column, hi: Column) -> DataFrame:
+    """Sums ``y`` of months ``_m`` from ``lo`` to ``hi`` for each country, 0 where it has none."""
+    # One row per destination and month of the period: bounded by the calendar, not by the lines.
+    grid = monthly.select(country).distinct().select(country, F.explode(F.sequence(lo, hi)).alias("_m"))
+    return join_on(grid, monthly, [country, "_m"], "left").fillna(0, ["y"])
+
+
+def monthly_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column, Column]:
+    """Export value ``y`` per destination and month ``_m``, and the first and last month of all exports."""
+    month = month_index(F.col("coAno"), F.col("coMes"))
+    lines = exports_of(spark, data_dir, "noPaispt", "coAno", "coMes", "vlFob").filter(F.col("noPaispt").isNotNull())
+    return lines.groupBy("noPaispt", month.alias("_m")).agg(F.sum("vlFob").alias("y")), *export_span(spark, data_dir, month)
+
+
+def level_breaks(series: DataFrame, country: str) -> DataFrame:
+    """Per country the month ``_m`` that splits its series best, with the sums and counts on both sides.
 
     Every month with at least ``MIN_SIDE_MONTHS`` months on each side is tried; the break that leaves
     the smallest squared deviations from the two sides' means wins, the earliest on ties.
     """
-    month = month_index(F.col("coAno"), F.col("coMes"))
-    lo, hi = export_span(spark, data_dir, month)
-    monthly = (
-        exports_of(spark, data_dir, "noPaispt", "coAno", "coMes", "vlFob")
-        .filter(F.col("noPaispt").isNotNull())
-        .groupBy("noPaispt", month.alias("_m"))
-        .agg(F.sum("vlFob").alias("y"))
-    )
-    # One row per destination and month of the period: bounded by the calendar, not by the lines.
-    grid = monthly.select("noPaispt").distinct().select("noPaispt", F.explode(F.sequence(lo, hi)).alias("_m"))
-    series = join_on(grid, monthly, ["noPaispt", "_m"], "left").fillna(0, ["y"])
-    whole = Window.partitionBy("noPaispt")
+    whole = Window.partitionBy(country)
     before = whole.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
     n, n1, total, s1 = (F.col(c) for c in ("n", "n1", "total", "s1"))
     sums = series.select(
-        "noPaispt", "_m", F.count(F.lit(1)).over(whole).alias("n"), F.count(F.lit(1)).over(before).alias("n1"),
+        country, "_m", F.count(F.lit(1)).over(whole).alias("n"), F.count(F.lit(1)).over(before).alias("n1"),
         F.sum("y").over(whole).alias("total"), F.coalesce(F.sum("y").over(before), F.lit(0)).alias("s1"),
         F.pow(F.col("y") - F.avg("y").over(whole), 2).alias("deviation"),
     ).withColumn("spread", F.sum("deviation").over(whole))
@@ -97,9 +100,16 @@ def export_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     shift = (n * s1.cast("decimal(30,0)") - n1 * total.cast("decimal(30,0)")).cast("double")
     tried = sums.filter((n1 >= MIN_SIDE_MONTHS) & (n - n1 >= MIN_SIDE_MONTHS) & (F.col("spread") > 0))
     gains = tried.withColumn("gain", shift * shift / (n1 * (n - n1)))
-    best = gains.groupBy("noPaispt").agg(
+    return gains.groupBy(country).agg(
         F.max_by(F.struct("_m", "n", "n1", "total", "s1", "gain", "spread"), F.struct("gain", -F.col("_m"))).alias("b")
-    ).select("noPaispt", "b.*")
+    ).select(country, "b.*")
+
+
+def export_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each destination's exports shifted most to a lasting new level."""
+    monthly, lo, hi = monthly_exports(spark, data_dir)
+    best = level_breaks(month_by_month(monthly, "noPaispt", lo, hi), "noPaispt")
+    n, n1, total, s1 = (F.col(c) for c in ("n", "n1", "total", "s1"))
     return best.select(
         "noPaispt", index_year(F.col("_m")).alias("break_year"), index_month(F.col("_m")).alias("break_month"),
         (s1 / n1).alias("mean_before"), ((total - s1) / (n - n1)).alias("mean_after"),
