@@ -18,7 +18,7 @@ from starlayer.operators.ingest import classify_responses
 from starlayer.operators.joins import broadcast_if_small
 from starlayer.operators.sinks import current_version, holds_data, set_current, write_layer
 from starlayer.sources.tables import read_layer
-from starlayer.streaming.common import landed_files, run_until_caught_up
+from starlayer.streaming.common import landed_files, run_until_caught_up, table_files
 
 MONTH = ["requested_year", "requested_month"]
 PATIENCE = dt.timedelta(hours=24)
@@ -76,4 +76,4 @@ def raise_alerts(spark: SparkSession, source_dir: str, pattern: str, root: str)
 def overdue_month_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each requested month without a valid response a day after it was first asked for."""
     root = state_root(spark, "overdue_month_alerts", f"{data_dir}/api_responses.parquet")
-    return raise_alerts(spark, data_dir, "api_responses.parquet", root)
+    return raise_alerts(spark, *table_files(spark, data_dir, "api_responses"), root)

@@ -36,6 +36,13 @@ def test_one_alert_per_overdue_month(spark, tmp_path, cuts):
     assert again.collect() == found
 
 
+def test_responses_stored_as_a_folder_of_parts(spark, tmp_path):
+    _land(spark, tmp_path, 0, FEED)
+    spark.read.parquet(f"{tmp_path}/in-0").repartition(3).write.parquet(f"{tmp_path}/landed/api_responses.parquet")
+    found = alerts.overdue_month_alerts(spark, f"{tmp_path}/landed").collect()
+    assert [(r["requested_month"], r["n_fetches"]) for r in found] == [(1, 2)]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_landed_responses(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
