@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starlayer.config import state_root
 from starlayer.functions.calendar import next_month_start_utc
 from starlayer.operators.sinks import holds_data, overwrite_partitions
-from starlayer.streaming.common import landed_files, run_until_caught_up
+from starlayer.streaming.common import landed_files, run_until_caught_up, table_files
 
 LATENESS_DAYS = 90
 
@@ -65,4 +65,4 @@ def maintain_monthly_totals(spark: SparkSession, source_dir: str, pattern: str,
 def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per destination kept current as lines are registered, late lines excluded."""
     root = state_root(spark, "streaming_monthly_totals", f"{data_dir}/trade_lines.parquet")
-    return maintain_monthly_totals(spark, data_dir, "trade_lines.parquet", root)
+    return maintain_monthly_totals(spark, *table_files(spark, data_dir, "trade_lines"), root)

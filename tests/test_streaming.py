@@ -105,3 +105,12 @@ def test_lateness_bound_does_not_depend_on_the_session_zone(spark):
         assert line.filter(ST.on_time()).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_totals_of_lines_stored_as_a_folder_of_parts(spark, tmp_path):
+    lines = spark.sql(
+        "select id % 5 line_id, 1 flow, 2024 coAno, 1 coMes, 'Peru' noPaispt, 10L vlFob, 2L kgLiquido, timestamp'2024-02-01 00:00:00Z' registered_at"
+        " from range(8)"
+    )
+    lines.repartition(3).write.parquet(f"{tmp_path}/trade_lines.parquet")
+    assert _rows(ST.streaming_monthly_totals(spark, str(tmp_path))) == [(2024, 1, "Peru", 50, 10, 5)]
