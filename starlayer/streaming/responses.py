@@ -19,7 +19,7 @@ from starlayer.operators import ingest as I
 from starlayer.operators.joins import broadcast_if_small
 from starlayer.operators.sinks import current_version, holds_data, set_current, write_layer
 from starlayer.sources.tables import read_layer
-from starlayer.streaming.common import landed_files, run_until_caught_up
+from starlayer.streaming.common import landed_files, run_until_caught_up, table_files
 
 CHOSEN_COLUMNS = ["request_id", "response_id", "fetched_at"]
 
@@ -69,4 +69,4 @@ def ingest_responses(spark: SparkSession, source_dir: str, pattern: str, root: s
 def streaming_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously land each request's latest valid records in bronze; resumable."""
     root = state_root(spark, "streaming_response_ingest", f"{data_dir}/api_responses.parquet")
-    return ingest_responses(spark, data_dir, "api_responses.parquet", root)
+    return ingest_responses(spark, *table_files(spark, data_dir, "api_responses"), root)

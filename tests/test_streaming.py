@@ -114,3 +114,14 @@ def test_totals_of_lines_stored_as_a_folder_of_parts(spark, tmp_path):
     )
     lines.repartition(3).write.parquet(f"{tmp_path}/trade_lines.parquet")
     assert _rows(ST.streaming_monthly_totals(spark, str(tmp_path))) == [(2024, 1, "Peru", 50, 10, 5)]
+
+
+def test_bronze_of_responses_stored_as_a_folder_of_parts(spark, tmp_path):
+    # Made-up answers: two fetches of each of three requests, with the response's number as value.
+    responses = spark.sql(
+        "select id response_id, id % 3 request_id, timestamp_seconds(id) fetched_at, 200 http_status,"
+        """ concat('{"data": {"list": [{"vlFob": ', id, '}]}}') body from range(6)"""
+    )
+    responses.repartition(3).write.parquet(f"{tmp_path}/api_responses.parquet")
+    got = SR.streaming_response_ingest(spark, str(tmp_path)).select("response_id", "record_index", "vlFob")
+    assert sorted(_rows(got)) == [(3, 0, "3"), (4, 0, "4"), (5, 0, "5")]
