@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starlayer.config import state_root
 from starlayer.operators.sinks import write_layer
 from starlayer.plans.incremental import merge_into_months, read_months, upsert_candidates
-from starlayer.streaming.common import landed_files, run_until_caught_up
+from starlayer.streaming.common import landed_files, run_until_caught_up, table_files
 
 
 def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -41,4 +41,4 @@ def upsert_stream(spark: SparkSession, source_dir: str, pattern: str, root: str)
 def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current by applying extract runs as they land; resumable."""
     root = state_root(spark, "streaming_silver_upsert", f"{data_dir}/export_records.parquet")
-    return upsert_stream(spark, data_dir, "export_records.parquet", root)
+    return upsert_stream(spark, *table_files(spark, data_dir, "export_records"), root)

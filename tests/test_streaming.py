@@ -125,3 +125,13 @@ def test_bronze_of_responses_stored_as_a_folder_of_parts(spark, tmp_path):
     responses.repartition(3).write.parquet(f"{tmp_path}/api_responses.parquet")
     got = SR.streaming_response_ingest(spark, str(tmp_path)).select("response_id", "record_index", "vlFob")
     assert sorted(_rows(got)) == [(3, 0, "3"), (4, 0, "4"), (5, 0, "5")]
+
+
+def test_silver_of_extracts_stored_as_a_folder_of_parts(spark, tmp_path):
+    texts = ", ".join(f"'x' {c}" for c in ("coNcm", "noNcmpt", "noUf", "noPaispt", "noBlocopt", "noVia", "noUrf"))
+    runs = spark.sql(
+        f"select id extract_id, timestamp_seconds(id) loaded_at, '2024' coAno, '01' coMes, {texts}, string(id) vlFob, '1' kgLiquido from range(1, 5)"
+    )
+    runs.repartition(3).write.parquet(f"{tmp_path}/export_records.parquet")
+    got = SS.streaming_silver_upsert(spark, str(tmp_path)).select("ano", "mes", "pais", "valor_fob_us", "extract_id")
+    assert _rows(got) == [(2024, 1, "x", 4.0, 4)]
