@@ -4,7 +4,7 @@ A body is ``{"data": {"list": [record, ...]}}``. Bronze must keep each field *as
 string as its decoded text and a JSON number as the literal text written in the body (``9294.0``
 stays ``9294.0``, ``1.50`` stays ``1.50``). Spark's JSON readers re-render numbers (``1.50`` becomes
 ``1.5``) and accept trailing text after a document, so the per-body work is a small Python helper
-run inside Arrow-batched pandas UDFs: Spark partitions the bodies and explodes the records, the
+run inside Arrow UDFs: Spark partitions the bodies and explodes the records, the
 helper only turns one body into its records.
 """
 
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,49 +127,50 @@ def record_row(index: int, element) -> dict:
     return row
 
 
-RECORD_TYPE = T.StructType(
-    [T.StructField("record_index", T.IntegerType()), T.StructField("is_object", T.BooleanType())]
-    + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
-    + [
-        T.StructField("n_extra_fields", T.IntegerType()),
-        T.StructField("extra_fields", T.ArrayType(T.StringType())),
-        T.StructField("missing_fields", T.ArrayType(T.StringType())),
-        T.StructField("extras_json", T.StringType()),
-    ]
-)
+# The types of what the parse returns, for Spark and for the Arrow arrays that carry it.
+_TEXTS = (T.ArrayType(T.StringType()), pa.list_(pa.string()))
+_TEXT, _INT, _FLAG = (T.StringType(), pa.string()), (T.IntegerType(), pa.int32()), (T.BooleanType(), pa.bool_())
+
+
+def _struct(fields: dict) -> tuple[T.StructType, pa.StructType]:
+    return T.StructType([T.StructField(n, t) for n, (t, _) in fields.items()]), pa.struct([(n, t) for n, (_, t) in fields.items()])
 
-OUTCOME_TYPE = T.StructType(
-    [T.StructField("reason", T.StringType()), T.StructField("record_count", T.IntegerType())]
-)
 
-PARSED_TYPE = T.StructType(
-    [
-        T.StructField("reason", T.StringType()),
-        T.StructField("record_count", T.IntegerType()),
-        T.StructField("records", T.ArrayType(RECORD_TYPE)),
-    ]
+_RECORD = _struct(
+    {"record_index": _INT, "is_object": _FLAG, **{f: _TEXT for f in RECORD_FIELDS}}
+    | {"n_extra_fields": _INT, "extra_fields": _TEXTS, "missing_fields": _TEXTS, "extras_json": _TEXT}
 )
+_OUTCOME = _struct({"reason": _TEXT, "record_count": _INT})
+_PARSED = _struct({"reason": _TEXT, "record_count": _INT, "records": (T.ArrayType(_RECORD[0]), pa.list_(_RECORD[1]))})
 
+# Parsed bodies are handed back to Spark whenever they reach this many characters.
+PIECE_CHARACTERS = 1_000_000
 
-def _outcome_of(bodies: pd.Series, path) -> pd.DataFrame:
-    reasons, counts = [], []
-    for text in bodies:
-        reason, items = read_body(text, path)
-        reasons.append(reason)
-        counts.append(None if items is None else len(items))
-    return pd.DataFrame({"reason": reasons, "record_count": pd.array(counts, dtype="Int32")})
 
+def _outcome_of(text, path) -> dict:
+    reason, items = read_body(text, path)
+    return {"reason": reason, "record_count": None if items is None else len(items)}
 
-def _parsed_of(bodies: pd.Series, path) -> pd.DataFrame:
-    reasons, counts, records = [], [], []
-    for text in bodies:
-        reason, items = read_body(text, path)
-        reasons.append(reason)
-        counts.append(None if items is None else len(items))
-        records.append(None if items is None else [record_row(i, e) for i, e in enumerate(items)])
-    return pd.DataFrame(
-        {"reason": reasons, "record_count": pd.array(counts, dtype="Int32"), "records": records}
-    )
+
+def _parsed_of(text, path) -> dict:
+    reason, items = read_body(text, path)
+    records = None if items is None else [record_row(i, e) for i, e in enumerate(items)]
+    return {"reason": reason, "record_count": None if items is None else len(items), "records": records}
+
+
+def _in_pieces(batches: Iterator[pa.Array], read, arrow_type: pa.DataType) -> Iterator[pa.Array]:
+    """``read`` applied to every body. A task holds few parsed bodies at a time, however many a batch brings."""
+    for bodies in batches:
+        rows, characters = [], 0
+        for body in bodies:
+            text = body.as_py()
+            rows.append(read(text))
+            characters += len(text or "")
+            if characters >= PIECE_CHARACTERS:
+                yield pa.array(rows, arrow_type)
+                rows, characters = [], 0
+        if rows:
+            yield pa.array(rows, arrow_type)
 
 
 _UDFS: dict = {}
@@ -177,16 +179,12 @@ _UDFS: dict = {}
 def _udf(kind: str, path: tuple[str, ...]):
     key = (kind, path)
     if key not in _UDFS:
-        if kind == "outcome":
-            def outcome(bodies: pd.Series) -> pd.DataFrame:
-                return _outcome_of(bodies, path)
+        read, (spark_type, arrow_type) = (_outcome_of, _OUTCOME) if kind == "outcome" else (_parsed_of, _PARSED)
 
-            _UDFS[key] = F.pandas_udf(outcome, OUTCOME_TYPE)
-        else:
-            def parsed(bodies: pd.Series) -> pd.DataFrame:
-                return _parsed_of(bodies, path)
+        def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _in_pieces(batches, lambda text: read(text, path), arrow_type)
 
-            _UDFS[key] = F.pandas_udf(parsed, PARSED_TYPE)
+        _UDFS[key] = F.arrow_udf(parse, spark_type)
     return _UDFS[key]
 
 
