@@ -13,6 +13,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.config import checkpointed
+from starlayer.operators.joins import broadcast_if_small, join_on
+
+# Ids that one task counts when looking for repeated ones, about 90 bytes each.
+IDS_PER_TASK = 2_000_000
+
 
 def filter_flow(df: DataFrame, flow: int, flow_col: str = "flow") -> DataFrame:
     """Keep the rows of one trade flow (1 = exports, 2 = imports)."""
@@ -67,6 +73,20 @@ def unique_lines(
     return df.dropDuplicates([id_col])
 
 
+def without_copies(df: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """``df`` with one row of each set of exact copies, for wide rows whose copies share ``id_col``.
+
+    The ids alone are counted first. Only rows whose id comes more than once are then compared whole;
+    all others pass without a shuffle, so that a task need not hold every column of its rows.
+    """
+    ids = df.select(id_col)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, ids.count() // IDS_PER_TASK + 1)
+    repeated = checkpointed(ids.repartition(tasks, id_col).groupBy(id_col).count().filter("count > 1").select(id_col))
+    repeated = broadcast_if_small(repeated)
+    single, copied = (join_on(df, repeated, [id_col], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())
+
+
 def export_lines(lines: DataFrame, columns: Sequence[str] | None = None, flow: int = 1) -> DataFrame:
     """Export lines, each line counted once: the flow filter runs before the de-duplication."""
     return unique_lines(filter_flow(lines, flow), columns)

@@ -16,7 +16,7 @@ from starlayer.functions.casts import lenient_float, lenient_int, plain_decimal_
 from starlayer.functions.text import normal_form_col
 from starlayer.operators.incremental import month_winners, rows_of_winners
 from starlayer.operators.joins import broadcast_if_small
-from starlayer.operators.selection import export_lines, unique_lines
+from starlayer.operators.selection import export_lines, unique_lines, without_copies
 from starlayer.operators.sinks import write_layer
 from starlayer.operators.star import key_members, small_side
 from starlayer.plans import exports as X
@@ -271,7 +271,7 @@ def extract_vs_lines_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 def dedupe_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per declaration line, written as a table for downstream reports."""
     lines = _lines(spark, data_dir)
-    path = write_layer(unique_lines(lines).select(*lines.columns), f"{job_root(spark, 'dedupe_trade_lines')}/trade_lines")
+    path = write_layer(without_copies(lines), f"{job_root(spark, 'dedupe_trade_lines')}/trade_lines")
     return read_layer(spark, path)
 
 
