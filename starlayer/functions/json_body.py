@@ -184,7 +184,8 @@ def _udf(kind: str, path: tuple[str, ...]):
         def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return _in_pieces(batches, lambda text: read(text, path), arrow_type)
 
-        _UDFS[key] = F.arrow_udf(parse, spark_type)
+        # Spark copies a deterministic function into every filter it derives from the result, and parses again there.
+        _UDFS[key] = F.arrow_udf(parse, spark_type).asNondeterministic()
     return _UDFS[key]
 
 

@@ -134,11 +134,15 @@ def with_extra_columns(records: DataFrame, paths: list[str]) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Per response, field and kind ('extra' or 'missing'): how many object records show it."""
-    objects = records.filter(F.col("is_object"))
-    extra = objects.select("response_id", F.explode("extra_fields").alias("field"), F.lit("extra").alias("kind"))
-    missing = objects.select("response_id", F.explode("missing_fields").alias("field"), F.lit("missing").alias("kind"))
+
+    def entries(fields: str, kind: str) -> Column:
+        return F.transform(fields, lambda field: F.struct(field.alias("field"), F.lit(kind).alias("kind")))
+
+    # Both kinds from one pass: a union would parse every body once for each.
+    drift = F.concat(entries("extra_fields", "extra"), entries("missing_fields", "missing"))
     return (
-        extra.unionByName(missing)
+        records.filter(F.col("is_object"))
+        .select("response_id", F.inline(drift))
         .groupBy("response_id", "field", "kind")
         .agg(F.count(F.lit(1)).alias("n_records"))
     )

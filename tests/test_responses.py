@@ -161,6 +161,15 @@ def test_schema_drift(spark, request, which):
     assert_rows_equal([tuple(x) for x in got], [(*k, v) for k, v in expected.items()], context=which)
 
 
+def _parsed_once(df):
+    """Whether the plan runs the body parse, the only Python step there, a single time."""
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_drift_reads_each_body_once(spark, sf0001):
+    assert _parsed_once(R.response_schema_drift(spark, sf0001))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_requested_month_coverage(spark, request, which):
     data_dir = request.getfixturevalue(which)
