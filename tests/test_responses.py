@@ -170,6 +170,10 @@ def test_drift_reads_each_body_once(spark, sf0001):
     assert _parsed_once(R.response_schema_drift(spark, sf0001))
 
 
+def test_flattening_reads_each_body_once(spark, sf0001):
+    assert _parsed_once(R.flatten_response_records(spark, sf0001))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_requested_month_coverage(spark, request, which):
     data_dir = request.getfixturevalue(which)
